@@ -43,36 +43,48 @@ def sales_summary(silver: DataFrame, by: list[Column | str], measures: list[str]
     return lines.groupBy(*by).agg(*[MEASURES[m]() for m in measures])
 
 
-def daily_revenue(silver: DataFrame) -> DataFrame:
-    """Revenue, distinct invoices and distinct customers per UTC invoice day."""
-    return sales_summary(silver, [utc_day("InvoiceDate").alias("date")], ["revenue", "orders", "customers"])
+def daily_revenue(silver: DataFrame, per: tuple[str, ...] = ()) -> DataFrame:
+    """Revenue, distinct invoices and distinct customers per UTC invoice day.
+
+    ``per`` adds leading group columns, e.g. the batch date to build the mart of
+    every batch in one pass.
+    """
+    by = [*per, utc_day("InvoiceDate").alias("date")]
+    return sales_summary(silver, by, ["revenue", "orders", "customers"])
 
 
-def top_products(silver: DataFrame) -> DataFrame:
+def top_products(silver: DataFrame, per: tuple[str, ...] = ()) -> DataFrame:
     """Revenue, units and distinct customers per (StockCode, Description); no limit."""
-    return sales_summary(silver, ["StockCode", "Description"], ["revenue", "qty", "customers"])
+    return sales_summary(silver, [*per, "StockCode", "Description"], ["revenue", "qty", "customers"])
 
 
-def country_performance(silver: DataFrame) -> DataFrame:
+def country_performance(silver: DataFrame, per: tuple[str, ...] = ()) -> DataFrame:
     """Revenue, distinct invoices and distinct customers per Country as written."""
-    return sales_summary(silver, ["Country"], ["revenue", "orders", "customers"])
+    return sales_summary(silver, [*per, "Country"], ["revenue", "orders", "customers"])
 
 
-def customer_rfm(silver: DataFrame, snapshot_date: dt.date | str) -> DataFrame:
+def customer_rfm(silver: DataFrame, snapshot_date: dt.date | str | None, per: tuple[str, ...] = ()) -> DataFrame:
     """Recency, frequency and monetary value per customer as of ``snapshot_date``.
 
     Every line counts (no amount filter, no date cut-off); all lines without a customer
     form one row with a NULL CustomerID. Recency is negative for orders after the
-    snapshot.
+    snapshot. With ``snapshot_date=None`` the snapshot is each row's batch date and
+    the batch is a group column, giving the mart of every batch at once.
     """
-    snap = F.lit(snapshot_date if isinstance(snapshot_date, dt.date) else dt.date.fromisoformat(snapshot_date))
-    per_customer = with_amount(silver).groupBy("CustomerID").agg(
+    if snapshot_date is None:
+        per = tuple(dict.fromkeys([*per, "ingest_date"]))
+        snap = F.col("ingest_date")
+    else:
+        d = snapshot_date if isinstance(snapshot_date, dt.date) else dt.date.fromisoformat(snapshot_date)
+        snap = F.lit(d)
+    per_customer = with_amount(silver).groupBy(*per, "CustomerID").agg(
         F.max("InvoiceDate").alias("_last_ts"),
         F.count_distinct("InvoiceNo").alias("frequency_orders"),
         money_sum(F.col("_amount")).alias("_spend"),
     )
     last_day = utc_day("_last_ts")
     return per_customer.select(
+        *per,
         "CustomerID",
         snap.alias("snapshot_date"),
         last_day.alias("last_order_date"),
@@ -82,13 +94,6 @@ def customer_rfm(silver: DataFrame, snapshot_date: dt.date | str) -> DataFrame:
     )
 
 
-MART_BUILDERS = {
-    "daily_revenue": lambda silver, d: daily_revenue(silver),
-    "top_products": lambda silver, d: top_products(silver),
-    "country_performance": lambda silver, d: country_performance(silver),
-    "customer_rfm": customer_rfm,
-}
-
 # Sort order of each mart when it is written as a single file: (column, descending).
 _MART_ORDER = {
     "daily_revenue": [("date", False)],

@@ -121,3 +121,35 @@ SELECT * FROM clean_all WHERE ingest_date = {LATEST_BATCH}"""
 
 CLEAN_ALL_BATCHES_SQL = f"""WITH {CLEAN_ALL_CTE.strip()}
 SELECT * FROM clean_all"""
+
+_OK_SQL = (
+    "InvoiceNo IS NOT NULL AND StockCode IS NOT NULL AND InvoiceDate IS NOT NULL AND Country IS NOT NULL "
+    "AND coalesce(Quantity > 0, false) AND coalesce(UnitPrice >= 0, false)"
+)
+_REQ_SQL = "InvoiceNo IS NOT NULL AND StockCode IS NOT NULL AND InvoiceDate IS NOT NULL AND Country IS NOT NULL"
+
+CLEANING_FUNNEL_SQL = f"""WITH {CLEAN_ALL_CTE.strip()},
+counts AS (
+  SELECT ingest_date, count(*) AS n, count(*) FILTER (WHERE {_REQ_SQL}) AS n_req,
+         count(*) FILTER (WHERE {_OK_SQL}) AS n_ok FROM typed GROUP BY 1),
+dedup AS (SELECT ingest_date, count(*) AS n_dedup FROM clean_all GROUP BY 1)
+SELECT 'silver' AS layer, stage, ingest_date, rows FROM (
+  SELECT c.ingest_date, c.n AS read_bronze, c.n AS after_standardize, c.n_req AS after_drop_nulls,
+         c.n_ok AS after_numeric_rules, coalesce(d.n_dedup, 0) AS after_dedup
+  FROM counts c LEFT JOIN dedup d USING (ingest_date)
+) UNPIVOT (rows FOR stage IN (read_bronze, after_standardize, after_drop_nulls, after_numeric_rules, after_dedup))"""
+
+REJECTED_LINES_SQL = f"""WITH {TYPED_LINES_CTE.strip()},
+ranked AS (
+  SELECT *, ({_REQ_SQL}) AS req, ({_OK_SQL}) AS ok,
+    row_number() OVER (PARTITION BY ingest_date, ({_OK_SQL}), InvoiceNo, StockCode, InvoiceDate, CustomerID, Quantity, UnitPrice
+      ORDER BY Description ASC NULLS LAST, Country ASC NULLS LAST, raw_InvoiceNo ASC NULLS LAST,
+               raw_StockCode ASC NULLS LAST, raw_Description ASC NULLS LAST, raw_Quantity ASC NULLS LAST,
+               raw_InvoiceDate ASC NULLS LAST, raw_UnitPrice ASC NULLS LAST, raw_CustomerID ASC NULLS LAST,
+               raw_Country ASC NULLS LAST) AS rn
+  FROM typed)
+SELECT raw_InvoiceNo AS InvoiceNo, raw_StockCode AS StockCode, raw_Description AS Description,
+       raw_Quantity AS Quantity, raw_InvoiceDate AS InvoiceDate, raw_UnitPrice AS UnitPrice,
+       raw_CustomerID AS CustomerID, raw_Country AS Country, ingest_date,
+       CASE WHEN NOT req THEN 'missing_required' WHEN NOT ok THEN 'out_of_bounds' ELSE 'duplicate' END AS reason
+FROM ranked WHERE NOT ok OR rn > 1"""
