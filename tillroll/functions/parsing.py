@@ -12,9 +12,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Accepted invoice time layouts: M/d/yyyy H:mm (month, day and hour with one or two
-# digits, a four-digit year, two-digit minutes) and yyyy-MM-dd HH:mm:ss.
-_US_TIME = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{2})$"
-_ISO_TIME = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$"
+# digits, a four-digit year, two-digit minutes) and yyyy-MM-dd HH:mm:ss. Each is checked
+# for the whole text with a regular expression; the numbers are then checked against the
+# calendar (30 February, month 13 or hour 24 give NULL) with plain arithmetic.
+_US_TIME = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{2}\z"
+_ISO_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 # A plain decimal number with an optional exponent and surrounding white space. It keeps
 # out what Java's parser would also accept, such as a trailing 'd' or hexadecimal text.
@@ -25,41 +27,47 @@ def _as_column(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _part(c: Column, pattern: str, idx: int) -> Column:
-    return F.regexp_extract(c, pattern, idx).cast("int")
+def _days_in_month(y: Column, m: Column) -> Column:
+    leap = (F.pmod(y, F.lit(4)) == 0) & ((F.pmod(y, F.lit(100)) != 0) | (F.pmod(y, F.lit(400)) == 0))
+    return (
+        F.when(m == 2, F.when(leap, 29).otherwise(28))
+        .when(m.isin(4, 6, 9, 11), 30)
+        .otherwise(31)
+    )
 
 
 def parse_invoice_time(c: Column | str) -> Column:
     """Invoice time text -> UTC timestamp, NULL unless the whole text is a real time.
 
-    The components are taken with a regular expression and assembled with
-    ``try_make_timestamp`` in UTC, so the result does not depend on the session time
-    zone and impossible dates (30 February, month 13, hour 24) give NULL.
+    The digits are taken in one pass, validated against the calendar and turned into
+    seconds since the epoch, so no date parser runs per row and the result does not
+    depend on the session time zone.
     """
     c = _as_column(c)
-    us = F.try_make_timestamp(
-        _part(c, _US_TIME, 3),
-        _part(c, _US_TIME, 1),
-        _part(c, _US_TIME, 2),
-        _part(c, _US_TIME, 4),
-        _part(c, _US_TIME, 5),
-        F.lit(0).cast("decimal(16,6)"),
-        F.lit("UTC"),
-    )
-    iso = F.try_make_timestamp(
-        _part(c, _ISO_TIME, 1),
-        _part(c, _ISO_TIME, 2),
-        _part(c, _ISO_TIME, 3),
-        _part(c, _ISO_TIME, 4),
-        _part(c, _ISO_TIME, 5),
-        _part(c, _ISO_TIME, 6).cast("decimal(16,6)"),
-        F.lit("UTC"),
-    )
-    return (
-        F.when(c.rlike(_US_TIME), us)
-        .when(c.rlike(_ISO_TIME), iso)
-        .otherwise(F.lit(None).cast("timestamp"))
+    us = c.rlike(_US_TIME)
+    iso = c.rlike(_ISO_TIME)
+    nums = F.regexp_extract_all(c, F.lit("[0-9]+"), 0)
+
+    def n(i: int) -> Column:
+        return F.try_element_at(nums, F.lit(i)).cast("int")
+
+    y = F.when(us, n(3)).otherwise(n(1))
+    m = F.when(us, n(1)).otherwise(n(2))
+    d = F.when(us, n(2)).otherwise(n(3))
+    h, mi = n(4), n(5)
+    sec = F.when(us, F.lit(0)).otherwise(n(6))
+    valid = (
+        (us | iso)
+        & y.between(1, 9999)
+        & m.between(1, 12)
+        & (d >= 1)
+        & (d <= _days_in_month(y, m))
+        & h.between(0, 23)
+        & mi.between(0, 59)
+        & sec.between(0, 59)
     )
+    seconds = F.unix_date(F.make_date(y, m, d)).cast("bigint") * 86400 + h * 3600 + mi * 60 + sec
+    return F.when(valid, F.timestamp_seconds(seconds))
 
 
 def _number(c: Column) -> Column:
