@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillroll.operators import approx, customers, marts, sales
 from tillroll.operators.cleaning import RAW_COLUMNS, _typed_exprs
 from tillroll.plans.history_jobs import HISTORY_SNAPSHOT, history
+from tillroll.plans.sql_common import AMOUNT, HISTORY_CTE, money
 from tillroll.sources.storage import shared_root
 from tillroll.sources.tables import invoice_lines
 
@@ -135,3 +136,78 @@ def approx_top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sampled_country_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx.sampled_country_revenue(history(spark, tables_dir))
+
+
+# DuckDB statements of the same results (the tables registered as views).
+_H = f"WITH {HISTORY_CTE.strip()}"
+_SALES = f"(SELECT *, {AMOUNT} AS amt FROM history WHERE {AMOUNT} >= 0)"
+
+MONTHLY_COUNTRY_ROLLUP_SQL = f"""{_H}
+SELECT CAST(CASE grouping(month, Country) WHEN 0 THEN 0 WHEN 1 THEN 1 ELSE 2 END AS INTEGER) AS level, month, Country,
+       {money("sum(amt)")} AS revenue, count(DISTINCT InvoiceNo) AS orders, count(DISTINCT CustomerID) AS customers
+FROM (SELECT *, strftime(InvoiceDate, '%Y-%m') AS month FROM {_SALES}) GROUP BY ROLLUP (month, Country)"""
+
+INVOICE_TOTALS_SQL = f"""{_H}
+SELECT InvoiceNo, min(CustomerID) AS CustomerID, min(Country) AS Country, min(InvoiceDate) AS invoice_time,
+       count(*) AS lines, CAST(sum(Quantity) AS BIGINT) AS units, {money(f"sum({AMOUNT})")} AS value
+FROM history GROUP BY 1"""
+
+TOP_N_PRODUCTS_SQL = f"""{_H}, p AS (
+  SELECT StockCode, sum(amt) AS rev, CAST(sum(Quantity) AS BIGINT) AS qty, count(DISTINCT CustomerID) AS customers
+  FROM {_SALES} GROUP BY 1)
+SELECT CAST(row_number() OVER (ORDER BY rev DESC, StockCode) AS INTEGER) AS rank, StockCode, {money("rev")} AS revenue,
+       qty, customers, CAST(rev AS DOUBLE) / CAST((SELECT sum(amt) FROM {_SALES}) AS DOUBLE) AS share
+FROM p ORDER BY rev DESC, StockCode LIMIT 20"""
+
+TOP_PRODUCTS_PER_COUNTRY_SQL = f"""{_H}, p AS (
+  SELECT Country, StockCode, sum(amt) AS rev, CAST(sum(Quantity) AS BIGINT) AS qty FROM {_SALES} GROUP BY 1, 2)
+SELECT Country, CAST(rank AS INTEGER) AS rank, StockCode, {money("rev")} AS revenue, qty FROM (
+  SELECT *, row_number() OVER (PARTITION BY Country ORDER BY rev DESC, StockCode) AS rank FROM p) WHERE rank <= 10"""
+
+WEEKDAY_HOUR_PROFILE_SQL = f"""{_H}
+SELECT CAST(isodow(InvoiceDate) AS INTEGER) AS weekday, CAST(hour(InvoiceDate) AS INTEGER) AS hour, count(*) AS lines,
+       count(DISTINCT InvoiceNo) AS invoices, {money(f"sum({AMOUNT})")} AS revenue
+FROM history GROUP BY 1, 2"""
+
+PRODUCT_LIFECYCLE_SQL = f"""{_H}
+SELECT StockCode, min(CAST(InvoiceDate AS DATE)) AS first_day, max(CAST(InvoiceDate AS DATE)) AS last_day,
+       count(DISTINCT CAST(InvoiceDate AS DATE)) AS active_days, count(*) AS lines, CAST(sum(Quantity) AS BIGINT) AS units,
+       {money(f"sum({AMOUNT})")} AS revenue, count(DISTINCT Description) AS descriptions
+FROM history GROUP BY 1"""
+
+RFM_SCORES_SQL = f"""{_H}, r AS (
+  SELECT CustomerID, CAST(date_diff('day', CAST(max(InvoiceDate) AS DATE), DATE '2024-01-01') AS INTEGER) AS recency_days,
+         count(DISTINCT InvoiceNo) AS frequency_orders, {money(f"sum({AMOUNT})", None)} AS monetary_value
+  FROM history WHERE CustomerID IS NOT NULL GROUP BY 1),
+s AS (SELECT *,
+  CAST(1 + floor(5 * (rank() OVER (ORDER BY recency_days DESC) - 1) / (SELECT count(*) FROM r)) AS INTEGER) AS r_score,
+  CAST(1 + floor(5 * (rank() OVER (ORDER BY frequency_orders ASC) - 1) / (SELECT count(*) FROM r)) AS INTEGER) AS f_score,
+  CAST(1 + floor(5 * (rank() OVER (ORDER BY monetary_value ASC) - 1) / (SELECT count(*) FROM r)) AS INTEGER) AS m_score
+  FROM r)
+SELECT *, CAST(r_score AS VARCHAR) || CAST(f_score AS VARCHAR) || CAST(m_score AS VARCHAR) AS rfm_code FROM s"""
+
+CUSTOMER_SPEND_DECILES_SQL = f"""{_H}, r AS (
+  SELECT CustomerID, sum({AMOUNT}) AS spend FROM history WHERE CustomerID IS NOT NULL GROUP BY 1),
+d AS (SELECT *, CAST(1 + floor(10 * (rank() OVER (ORDER BY spend DESC) - 1) / (SELECT count(*) FROM r)) AS INTEGER) AS decile FROM r)
+SELECT decile, count(*) AS customers, {money("sum(spend)")} AS revenue,
+       CAST(sum(spend) AS DOUBLE) / CAST((SELECT sum(spend) FROM r) AS DOUBLE) AS share, min(CAST(spend AS DOUBLE)) AS min_spend
+FROM d GROUP BY 1"""
+
+PURCHASE_INTERVALS_SQL = f"""{_H}, o AS (
+  SELECT CustomerID, InvoiceNo, CAST(min(InvoiceDate) AS DATE) AS day FROM history WHERE CustomerID IS NOT NULL GROUP BY 1, 2),
+g AS (SELECT *, date_diff('day', lag(day) OVER (PARTITION BY CustomerID ORDER BY day), day) AS gap FROM o)
+SELECT CustomerID, count(*) AS orders, min(day) AS first_order_day, max(day) AS last_order_day,
+       avg(gap) AS mean_gap_days, CAST(max(gap) AS INTEGER) AS max_gap_days
+FROM g GROUP BY 1"""
+
+NEW_VS_RETURNING_DAILY_SQL = f"""{_H}, d AS (
+  SELECT CustomerID, CAST(InvoiceDate AS DATE) AS date, sum({AMOUNT}) AS rev FROM history WHERE CustomerID IS NOT NULL GROUP BY 1, 2),
+f AS (SELECT CustomerID, min(date) AS first FROM d GROUP BY 1)
+SELECT date, count(*) FILTER (WHERE date = first) AS new_customers, count(*) FILTER (WHERE date > first) AS returning_customers,
+       coalesce({money("sum(rev) FILTER (WHERE date = first)")}, 0.0) AS new_revenue,
+       coalesce({money("sum(rev) FILTER (WHERE date > first)")}, 0.0) AS returning_revenue
+FROM d JOIN f USING (CustomerID) GROUP BY 1"""
+
+CUSTOMER_HOME_COUNTRY_SQL = f"""{_H}, c AS (
+  SELECT CustomerID, Country, count(*) AS n FROM history WHERE CustomerID IS NOT NULL GROUP BY 1, 2)
+SELECT CustomerID, arg_min(Country, (-n, Country)) AS home_country, count(*) AS countries, sum(n) AS lines FROM c GROUP BY 1"""

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.calendar import month_label, utc_day
 from tillroll.operators import cleaning, history as hist, marts, variants
 from tillroll.plans.common import rules
+from tillroll.plans.sql_common import AMOUNT, CLEAN_ALL_CTE, HISTORY_CTE, TYPED_LINES_CTE, money
 from tillroll.sources.rules import CleaningRules
 from tillroll.sources.storage import Layout, new_run_dir
 from tillroll.sources.tables import SILVER_SCHEMA, invoice_lines
@@ -129,3 +130,49 @@ def description_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def customer_id_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     return variants.customer_id_variants(invoice_lines(spark, tables_dir))
+
+
+# DuckDB statements of the same results (the tables registered as views).
+
+MERGE_SILVER_HISTORY_SQL = f"WITH {HISTORY_CTE.strip()}\nSELECT * FROM history"
+
+RESTATED_DAILY_REVENUE_SQL = f"""WITH {HISTORY_CTE.strip()}
+SELECT CAST(InvoiceDate AS DATE) AS date, {money(f"sum({AMOUNT})")} AS revenue,
+       count(DISTINCT InvoiceNo) AS orders, count(DISTINCT CustomerID) AS customers
+FROM history WHERE {AMOUNT} >= 0 GROUP BY 1"""
+
+HISTORY_CUSTOMER_RFM_SQL = f"""WITH {HISTORY_CTE.strip()}
+SELECT CustomerID, DATE '2024-01-01' AS snapshot_date, CAST(max(InvoiceDate) AS DATE) AS last_order_date,
+       CAST(date_diff('day', CAST(max(InvoiceDate) AS DATE), DATE '2024-01-01') AS INTEGER) AS recency_days,
+       count(DISTINCT InvoiceNo) AS frequency_orders, {money(f"sum({AMOUNT})", None)} AS monetary_value
+FROM history GROUP BY 1"""
+
+RESENT_LINES_SQL = """SELECT InvoiceNo, StockCode, Description, Quantity, InvoiceDate, UnitPrice, CustomerID, Country,
+       min(ingest_date) AS first_batch, max(ingest_date) AS last_batch,
+       count(DISTINCT ingest_date) AS batches, count(*) AS copies
+FROM invoice_lines GROUP BY ALL HAVING count(DISTINCT ingest_date) >= 2"""
+
+LATE_ARRIVALS_SQL = f"""WITH {TYPED_LINES_CTE.strip()}
+SELECT ingest_date, count(*) AS lines,
+       count(*) FILTER (WHERE date_diff('day', CAST(InvoiceDate AS DATE), ingest_date) > 1) AS late_lines,
+       CAST(max(date_diff('day', CAST(InvoiceDate AS DATE), ingest_date)) AS INTEGER) AS max_delay_days,
+       min(CAST(InvoiceDate AS DATE)) AS oldest_invoice_day
+FROM typed WHERE InvoiceDate IS NOT NULL GROUP BY 1"""
+
+BATCH_DAY_COVERAGE_SQL = f"""WITH {CLEAN_ALL_CTE.strip()}
+SELECT ingest_date, CAST(InvoiceDate AS DATE) AS invoice_day, count(*) AS lines, {money(f"sum({AMOUNT})")} AS revenue
+FROM clean_all GROUP BY 1, 2"""
+
+BATCH_PROFILE_SQL = """SELECT ingest_date, column_name, count(*) AS rows, count(*) FILTER (WHERE value IS NULL) AS nulls,
+       count(*) FILTER (WHERE regexp_full_match(value, '[ \\t\\r\\n]*')) AS blanks,
+       count(DISTINCT value) AS distinct_values, CAST(min(length(value)) AS INTEGER) AS min_length,
+       CAST(max(length(value)) AS INTEGER) AS max_length
+FROM (SELECT ingest_date, 'InvoiceNo' AS column_name, InvoiceNo AS value FROM invoice_lines UNION ALL SELECT ingest_date, 'StockCode' AS column_name, StockCode AS value FROM invoice_lines UNION ALL SELECT ingest_date, 'Description' AS column_name, Description AS value FROM invoice_lines UNION ALL SELECT ingest_date, 'Quantity' AS column_name, Quantity AS value FROM invoice_lines UNION ALL SELECT ingest_date, 'InvoiceDate' AS column_name, InvoiceDate AS value FROM invoice_lines UNION ALL SELECT ingest_date, 'UnitPrice' AS column_name, UnitPrice AS value FROM invoice_lines UNION ALL SELECT ingest_date, 'CustomerID' AS column_name, CustomerID AS value FROM invoice_lines UNION ALL SELECT ingest_date, 'Country' AS column_name, Country AS value FROM invoice_lines)
+GROUP BY 1, 2"""
+
+COUNTRY_VARIANTS_SQL = """WITH c AS (SELECT Country, count(*) AS rows,
+    lower(regexp_replace(regexp_replace(Country, '^\\s+|\\s+$', '', 'g'), '\\s+', ' ', 'g')) AS country_key
+  FROM invoice_lines WHERE Country IS NOT NULL GROUP BY Country)
+SELECT Country, country_key,
+       first(Country ORDER BY rows DESC, Country ASC) OVER (PARTITION BY country_key) AS canonical, rows
+FROM c"""
