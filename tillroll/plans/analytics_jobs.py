@@ -211,3 +211,15 @@ FROM d JOIN f USING (CustomerID) GROUP BY 1"""
 CUSTOMER_HOME_COUNTRY_SQL = f"""{_H}, c AS (
   SELECT CustomerID, Country, count(*) AS n FROM history WHERE CustomerID IS NOT NULL GROUP BY 1, 2)
 SELECT CustomerID, arg_min(Country, (-n, Country)) AS home_country, count(*) AS countries, sum(n) AS lines FROM c GROUP BY 1"""
+
+
+def frequent_itemsets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tillroll.operators import baskets
+
+    return baskets.frequent_itemsets(history(spark, tables_dir))
+
+
+def association_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tillroll.operators import baskets
+
+    return baskets.association_rules(history(spark, tables_dir))
