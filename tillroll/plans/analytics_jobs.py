@@ -223,3 +223,9 @@ def association_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     from tillroll.operators import baskets
 
     return baskets.association_rules(history(spark, tables_dir))
+
+
+def rfm_kmeans_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tillroll.operators import segments
+
+    return segments.kmeans_segments(_known_rfm(spark, tables_dir))
