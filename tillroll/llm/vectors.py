@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
 from tillroll.llm.graph import connected_components
+from tillroll.llm.grouped import complete_groups
 from tillroll.llm.stored import stored
 from tillroll.llm.tokens import mix
 from tillroll.sources.tables import read_table
@@ -112,23 +113,10 @@ def _compared(rows: pa.Table, size: int, least: float) -> pa.RecordBatch:
 
 def _compare(least: float):
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Compares complete groups of the sorted rows; the last group waits for the next batch."""
-
-        def complete(rows: pa.Table) -> Iterator[pa.RecordBatch]:
+        for rows in complete_groups(batches):
             for size, places in _by_size(rows["embedding"]):
                 yield _compared(rows.take(pa.array(places)), size, least)
 
-        waiting = None
-        for batch in batches:
-            rows = pa.Table.from_batches([batch])
-            rows = pa.concat_tables([waiting, rows]) if waiting is not None else rows
-            key = rows["key"].to_numpy()
-            cut = int(np.searchsorted(key, key[-1])) if len(key) else 0
-            yield from complete(rows.slice(0, cut))
-            waiting = rows.slice(cut)
-        if waiting is not None:
-            yield from complete(waiting)
-
     return compare
 
 
