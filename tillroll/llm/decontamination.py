@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.tokens import Words, mix, slices, span_hashes, split_words
+from tillroll.llm.tokens import LOWER, mix, slices, span_hashes, split_words
 from tillroll.sources.tables import read_table
 
 SHINGLE_WORDS = 5
@@ -31,9 +31,8 @@ BLOCK_BYTES = 16 << 20
 
 def shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all shingles of ``texts`` (A-Z as a-z), and where those of each text begin."""
-    words = split_words(texts)
-    data = np.where((words.data >= 65) & (words.data <= 90), words.data + 32, words.data).astype(np.uint8)
-    hashes = Words(data, words.offsets, words.begin, words.end, words.first).hashes()
+    words = split_words(texts, LOWER)
+    hashes = words.hashes()
     begin = words.runs(SHINGLE_WORDS)
     return span_hashes(hashes, begin, begin + SHINGLE_WORDS), np.searchsorted(begin, words.first)
 

@@ -16,8 +16,11 @@ import pyarrow.compute as pc
 GAP = np.zeros(256, dtype=bool)
 GAP[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 
+#: For split_words: A-Z as a-z.
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] += 32
+
 BASE = 0x9E3779B97F4A7C15
-INVERSE = pow(BASE, -1, 1 << 64)
 
 #: Texts are handled in slices of about this many bytes, which bounds the memory of a task.
 SLICE_BYTES = 1 << 21
@@ -75,8 +78,8 @@ class Words:
         return np.flatnonzero(left >= length)
 
 
-def split_words(texts: pa.Array) -> Words:
-    """The words of ``texts``; a NULL has none."""
+def split_words(texts: pa.Array, translate: np.ndarray | None = None) -> Words:
+    """The words of ``texts``, after replacing each byte by its entry in ``translate``; a NULL has none."""
     if texts.null_count:
         texts = pc.fill_null(texts, "")
     kind = np.int64 if pa.types.is_large_string(texts.type) else np.int32
@@ -84,6 +87,8 @@ def split_words(texts: pa.Array) -> Words:
     offsets = np.frombuffer(places, kind)[texts.offset : texts.offset + len(texts) + 1].astype(np.int64)
     data = np.frombuffer(content, np.uint8)[offsets[0] : offsets[-1]] if content else np.zeros(0, np.uint8)
     offsets -= offsets[0]
+    if translate is not None:
+        data = translate[data]
     inside = np.zeros(len(data) + 2, dtype=bool)
     inside[1:-1] = ~GAP[data]
     cut = np.zeros(len(data) + 1, dtype=bool)
