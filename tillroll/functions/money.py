@@ -25,8 +25,8 @@ def line_amount(quantity: Column | str = "Quantity", price: Column | str = "Unit
 
 
 def money_sum(amount: Column) -> Column:
-    """Exact sum of decimal amounts (NULLs ignored)."""
-    return F.sum(amount)
+    """Exact sum of decimal amounts; unknown (NULL) if one is, such as an amount too large to hold."""
+    return F.when(F.count_if(amount.isNull()) == 0, F.sum(amount))
 
 
 def to_money(total: Column, scale: int | None = 2) -> Column:

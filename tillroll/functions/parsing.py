@@ -8,6 +8,8 @@ inside whole-stage code generation.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -44,21 +46,25 @@ def parse_invoice_time(c: Column | str) -> Column:
     depend on the session time zone.
     """
     c = _as_column(c)
-    us = c.rlike(_US_TIME)
-    iso = c.rlike(_ISO_TIME)
-    nums = F.regexp_extract_all(c, F.lit("[0-9]+"), 0)
-
-    def n(i: int) -> Column:
-        return F.try_element_at(nums, F.lit(i)).cast("int")
-
-    y = F.when(us, n(3)).otherwise(n(1))
-    m = F.when(us, n(1)).otherwise(n(2))
-    d = F.when(us, n(2)).otherwise(n(3))
-    h, mi = n(4), n(5)
-    sec = F.when(us, F.lit(0)).otherwise(n(6))
+    digits = F.regexp_extract_all(c, F.lit("[0-9]+"), 0)
+    numbers = F.transform(digits, lambda text: text.cast("int"))
+    # Both layouts as [year, month, day, hour, minute, second].
+    ordered = F.when(
+        c.rlike(_US_TIME),
+        _bound_to(numbers, lambda n: F.array(n[2], n[0], n[1], n[3], n[4], F.lit(0))),
+    ).when(c.rlike(_ISO_TIME), numbers)
+    return _bound_to(ordered, _timestamp)
+
+
+def _bound_to(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once, even where Spark copies the expression into a filter."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
+def _timestamp(n: Column) -> Column:
+    y, m, d, h, mi, sec = (n[i] for i in range(6))
     valid = (
-        (us | iso)
-        & y.between(1, 9999)
+        y.between(1, 9999)
         & m.between(1, 12)
         & (d >= 1)
         & (d <= _days_in_month(y, m))

@@ -34,12 +34,12 @@ def with_amount(df: DataFrame) -> DataFrame:
 
 def exclude_negative_amounts(df: DataFrame) -> DataFrame:
     """Drop lines whose amount is negative or unknown (returns are removed, not netted)."""
-    return df.where(line_amount("Quantity", "UnitPrice") >= 0)
+    return df.where(F.col("Quantity") * F.col("UnitPrice") >= 0)
 
 
 def sales_summary(silver: DataFrame, by: list[Column | str], measures: list[str]) -> DataFrame:
     """Group non-negative lines by ``by`` and compute the named ``measures``."""
-    lines = with_amount(silver).where(F.col("_amount") >= 0)
+    lines = with_amount(exclude_negative_amounts(silver))
     return lines.groupBy(*by).agg(*[MEASURES[m]() for m in measures])
 
 

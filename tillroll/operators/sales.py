@@ -157,7 +157,7 @@ def revenue_moving_average(daily: DataFrame) -> DataFrame:
         "date",
         "revenue",
         F.sum(rev).over(w7).cast("double").alias("revenue_7d"),
-        (F.sum(rev).over(w7) / 7).cast("double").alias("avg_7d"),
+        (F.sum(rev).over(w7).cast("double") / 7).alias("avg_7d"),
         F.sum(rev).over(run).cast("double").alias("cumulative_revenue"),
     )
 

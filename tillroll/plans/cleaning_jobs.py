@@ -52,11 +52,18 @@ def clean_and_store_batch(
     }
 
 
+def store_stage_counts(spark: SparkSession, counts: dict[str, int], d: dt.date, layout: Layout) -> None:
+    """Record the rows left after each cleaning stage of batch ``d``, beside the batch."""
+    path = f"{layout.layer('stage_counts')}/ingest_date={d.isoformat()}"
+    spark.createDataFrame(list(counts.items()), "stage string, rows bigint").coalesce(1).write.mode("overwrite").json(path)
+
+
 def clean_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean the latest landed batch into silver and return the stored rows."""
     lines, d = lines_and_batch(spark, tables_dir)
     layout = Layout(new_run_dir(spark, "clean_batch"))
-    clean_and_store_batch(lines, d, rules(spark, tables_dir), layout)
+    counts = clean_and_store_batch(lines, d, rules(spark, tables_dir), layout)
+    store_stage_counts(spark, counts, d, layout)
     return read_batch(spark, layout.silver(d), SILVER_SCHEMA)
 
 
@@ -65,8 +72,10 @@ def clean_all(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.clean(invoice_lines(spark, tables_dir), rules(spark, tables_dir))
 
 
-def store_silver(clean: DataFrame, layout: Layout) -> None:
-    """Write silver partitioned by batch, replacing only the batches present in ``clean``.
+def store_silver(clean: DataFrame, layout: Layout, landed: DataFrame | None = None) -> None:
+    """Write silver partitioned by batch, replacing the batches of ``clean`` and of ``landed``.
+
+    A landed batch of which no row is clean becomes empty; all other batches stay as they are.
 
     Rows are range-partitioned on the batch and the (now unique) key first, so each
     task writes files for a few neighbouring batches and a large batch is spread over
@@ -79,6 +88,14 @@ def store_silver(clean: DataFrame, layout: Layout) -> None:
         .partitionBy("ingest_date")
         .parquet(layout.layer("silver"))
     )
+    if landed is not None:
+        spark = clean.sparkSession
+        kept = read_silver(spark, layout).select("ingest_date").distinct()
+        stored = clean.select("ingest_date").distinct()
+        # Batch dates are one per calendar day: a bounded list for the driver.
+        for row in landed.select("ingest_date").distinct().intersect(kept).subtract(stored).collect():
+            empty = spark.createDataFrame([], SILVER_SCHEMA).drop("ingest_date")
+            empty.write.mode("overwrite").parquet(layout.silver(row["ingest_date"]))
 
 
 def read_silver(spark: SparkSession, layout: Layout) -> DataFrame:
@@ -90,7 +107,7 @@ def read_silver(spark: SparkSession, layout: Layout) -> DataFrame:
 def clean_all_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean every batch into a silver layer partitioned by batch; return it read back."""
     layout = Layout(new_run_dir(spark, "clean_all_batches"))
-    store_silver(clean_all(spark, tables_dir), layout)
+    store_silver(clean_all(spark, tables_dir), layout, invoice_lines(spark, tables_dir))
     return read_silver(spark, layout)
 
 

@@ -12,9 +12,11 @@ from tillroll.operators import cleaning, history as hist, marts, variants
 from tillroll.plans.common import rules
 from tillroll.plans.sql_common import AMOUNT, CLEAN_ALL_CTE, HISTORY_CTE, TYPED_LINES_CTE, money
 from tillroll.sources.rules import CleaningRules
-from tillroll.sources.storage import Layout, new_run_dir
+from tillroll.sources.storage import Layout, new_run_dir, read_if_present
 from tillroll.sources.tables import SILVER_SCHEMA, invoice_lines
 
+HISTORY_SCHEMA = SILVER_SCHEMA + ", invoice_month string"
+
 HISTORY_SNAPSHOT = dt.date(2024, 1, 1)
 
 
@@ -36,9 +38,18 @@ def merge_batches(
     """
     hist_path = layout.layer("history")
     progress_path = layout.layer("history_progress")
-    staging_root = layout.layer("history_staging")
+    staged_path = layout.layer("history_staged")
+
+    def staging(last: dt.date) -> str:
+        return f"{layout.layer('history_staging')}/run={last.isoformat()}"
+
     month = month_label(utc_day("InvoiceDate"))
-    done = _last_merged(spark, progress_path)
+    done, staged = _last_merged(spark, progress_path), _last_merged(spark, staged_path)
+    if staged is not None and (done is None or staged > done):
+        # The last run stopped while it replaced months: its staged copy is complete.
+        _replace_months(spark, staging(staged), hist_path)
+        _record(spark, staged, progress_path)
+        done = staged
     pending = silver.select("ingest_date").distinct()
     if done is not None:
         pending = pending.where(F.col("ingest_date") > F.lit(done))
@@ -50,26 +61,32 @@ def merge_batches(
         incoming = silver.where(F.col("ingest_date").isin(run)).withColumn("invoice_month", month)
         months = [r["invoice_month"] for r in incoming.select("invoice_month").distinct().collect()]
         if months:
-            try:
-                current = spark.read.schema(SILVER_SCHEMA + ", invoice_month string").parquet(hist_path)
-                current = current.where(F.col("invoice_month").isin(months))
-            except Exception:
-                current = spark.createDataFrame([], SILVER_SCHEMA + ", invoice_month string")
+            current = read_if_present(spark, hist_path, HISTORY_SCHEMA)
+            if current is None:
+                current = spark.createDataFrame([], HISTORY_SCHEMA)
+            current = current.where(F.col("invoice_month").isin(months))
             merged = hist.upsert(current.select(*incoming.columns), incoming, rule_set)
-            staging = f"{staging_root}/run={run[-1].isoformat()}"
-            merged.write.mode("overwrite").partitionBy("invoice_month").parquet(staging)
-            staged = spark.read.schema(SILVER_SCHEMA + ", invoice_month string").parquet(staging)
-            staged.repartition("invoice_month").write.mode("overwrite").option(
-                "partitionOverwriteMode", "dynamic"
-            ).partitionBy("invoice_month").parquet(hist_path)
-        spark.createDataFrame([(run[-1],)], "last_batch date").coalesce(1).write.mode("overwrite").parquet(progress_path)
+            merged.write.mode("overwrite").partitionBy("invoice_month").parquet(staging(run[-1]))
+            _record(spark, run[-1], staged_path)
+            _replace_months(spark, staging(run[-1]), hist_path)
+        _record(spark, run[-1], progress_path)
+
+
+def _replace_months(spark: SparkSession, staging: str, hist_path: str) -> None:
+    """Put the staged months in the place of the stored ones; each is spread over several tasks."""
+    staged = spark.read.schema(HISTORY_SCHEMA).parquet(staging)
+    staged.repartitionByRange("invoice_month", "InvoiceNo", "StockCode", "InvoiceDate").write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic"
+    ).partitionBy("invoice_month").parquet(hist_path)
+
+
+def _record(spark: SparkSession, batch: dt.date, path: str) -> None:
+    spark.createDataFrame([(batch,)], "last_batch date").coalesce(1).write.mode("overwrite").parquet(path)
 
 
 def _last_merged(spark: SparkSession, progress_path: str) -> dt.date | None:
-    try:
-        row = spark.read.schema("last_batch date").parquet(progress_path).first()
-    except Exception:
-        return None
+    record = read_if_present(spark, progress_path, "last_batch date")
+    row = record.first() if record is not None else None
     return row["last_batch"] if row else None
 
 

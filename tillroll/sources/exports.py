@@ -59,7 +59,7 @@ def _unquote(token: Column) -> Column:
     value = (
         F.when(~token.startswith('"'), token)
         .when(token.rlike(_CLOSED), F.concat(F.replace(closed_inner, F.lit('""'), F.lit('"')), closed_rest))
-        .otherwise(F.replace(F.substring(token, 2, 1 << 30), F.lit('""'), F.lit('"')))
+        .otherwise(F.replace(F.substr(token, F.lit(2)), F.lit('""'), F.lit('"')))
     )
     return F.when(value != "", value)
 

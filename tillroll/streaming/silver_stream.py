@@ -28,6 +28,7 @@ from tillroll.functions.calendar import month_label, utc_day, utc_hour_start
 from tillroll.functions.money import line_amount, to_money
 from tillroll.operators import cleaning, marts, quality
 from tillroll.sources.rules import CleaningRules
+from tillroll.sources.storage import read_if_present
 from tillroll.sources.suites import Check
 from tillroll.sources.tables import LANDED_SCHEMA, SILVER_SCHEMA
 
@@ -60,11 +61,10 @@ class SilverStream:
         )
         query.awaitTermination()
 
-    def _read(self, name: str, schema: str) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(schema).parquet(self.path(name))
-        except Exception:
-            return None
+    def _earlier(self, name: str, schema: str, epoch: int) -> DataFrame | None:
+        """What earlier micro-batches stored; a retried one must not see its own output."""
+        stored = read_if_present(self.spark, self.path(name), schema + ", epoch int")
+        return stored.where(F.col("epoch") < epoch) if stored is not None else None
 
     # -- one micro-batch --------------------------------------------------------------
 
@@ -92,7 +92,8 @@ class SilverStream:
         first.write.mode("overwrite").parquet(staged)
         first = spark.read.schema(SILVER_MONTH_SCHEMA).parquet(staged)
         months = [r[0] for r in first.select("invoice_month").distinct().collect()]
-        seen = self._read("emitted_keys", ", ".join(f"{c} {t}" for c, t in _KEY_TYPES) + ", invoice_month string")
+        key_schema = ", ".join(f"{c} {t}" for c, t in _KEY_TYPES)
+        seen = self._earlier("emitted_keys", key_schema + ", invoice_month string", epoch)
         if seen is not None and months:
             seen = seen.where(F.col("invoice_month").isin(months))
             cond = [first[k].eqNullSafe(seen[k]) for k in keys]
@@ -113,13 +114,14 @@ class SilverStream:
             F.col("ingest_date").cast("string"), "position", "expectation_type", "column_name", "unexpected",
         )).write.mode("overwrite").parquet(self.path(f"alerts/{epoch_part}"))
 
-        self._hourly(emitted, epoch_part)
+        self._hourly(emitted, epoch)
         self._daily(emitted, epoch)
         self._customers(emitted, epoch)
 
-    def _hourly(self, emitted: DataFrame, epoch_part: str) -> None:
+    def _hourly(self, emitted: DataFrame, epoch: int) -> None:
+        epoch_part = f"epoch={epoch}"
         # Watermark of each batch: latest invoice time of all earlier batches minus the lateness.
-        prior = self._read("hourly_state", "max_ts timestamp")
+        prior = self._earlier("hourly_state", "max_ts timestamp", epoch)
         prior_max = prior.select(F.max("max_ts")).first()[0] if prior is not None else None
         per_batch = emitted.groupBy("ingest_date").agg(F.max("InvoiceDate").alias("_m"))
         w = Window.orderBy("ingest_date").rowsBetween(Window.unboundedPreceding, -1)
@@ -223,4 +225,4 @@ def land_in_order(lines: DataFrame, landing: str, dates: list[dt.date] | None =
     """Put batches into the landing folder (one folder per batch date), as arrivals."""
     if dates is not None:
         lines = lines.where(F.col("ingest_date").isin(dates))
-    lines.repartition("ingest_date").write.mode("append").partitionBy("ingest_date").parquet(landing)
+    lines.repartitionByRange("ingest_date", "InvoiceNo", "StockCode").write.mode("append").partitionBy("ingest_date").parquet(landing)
