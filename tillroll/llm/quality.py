@@ -21,6 +21,9 @@ FACTORS = 8
 #: Labelled documents that the machine learns from, at most.
 TRAINING_ROWS = 12_000
 
+#: Steps of 128 rows that training takes at least, however few rows there are.
+LEAST_STEPS = 200
+
 #: Texts scored together.
 TEXTS_AT_ONCE = 512
 
@@ -109,6 +112,7 @@ def fit(
         return FactorisationMachine(0.0, w[:-1], v)
     state = [np.zeros_like(p) for p in (w, w, v, v)]
     step = 0
+    passes = max(passes, LEAST_STEPS * 128 // len(labels))
     for lap in range(passes):
         order = rng.permutation(len(labels))
         rate = 0.02 * (1 - lap / passes) + 0.001
