@@ -8,12 +8,13 @@ from tillroll.operators import cleaning
 from tillroll.plans import cleaning_jobs, history_jobs, quality_jobs
 from tillroll.sources.rules import SHIPPED_RULES
 from tillroll.sources.storage import Layout, new_run_dir
-from tillroll.sources.suites import Check
+from tillroll.sources.suites import NOT_NULL, Check
 from tillroll.sources.tables import LANDED_SCHEMA
 from tillroll.streaming.silver_stream import SilverStream
 
 DAY = dt.date(2023, 3, 1)
 NEXT = dt.date(2023, 3, 2)
+HAS_INVOICE = Check("made_up", 1, NOT_NULL, "InvoiceNo")
 
 
 def landed(spark, *rows):
@@ -24,8 +25,7 @@ def landed(spark, *rows):
 
 
 def test_repeating_a_micro_batch_changes_nothing(spark):
-    job = SilverStream(spark, new_run_dir(spark, "retry"), SHIPPED_RULES, [])
-    job.checks = [Check(*_check())]
+    job = SilverStream(spark, new_run_dir(spark, "retry"), SHIPPED_RULES, [HAS_INVOICE])
     job._process(landed(spark, ("1", "2", DAY), ("2", "3", DAY)), 0)
     second = landed(spark, ("2", "3", NEXT), ("3", "4", NEXT))
     job._process(second, 1)
@@ -34,13 +34,6 @@ def test_repeating_a_micro_batch_changes_nothing(spark):
     assert before == sorted(r["InvoiceNo"] for r in job.silver().collect()) == ["1", "2", "3"]
 
 
-def _check():
-    import dataclasses
-
-    known = {"suite_name": "made_up", "position": 1, "expectation_type": "expect_column_values_to_not_be_null", "column_name": "InvoiceNo", "column": "InvoiceNo"}
-    return [known.get(f.name) for f in dataclasses.fields(Check)]
-
-
 def test_a_batch_without_clean_rows_becomes_empty(spark):
     layout = Layout(new_run_dir(spark, "emptied"))
     lines = landed(spark, ("1", "2", DAY), ("2", "3", NEXT))
@@ -68,7 +61,7 @@ def test_a_merge_stopped_while_replacing_months_is_finished(spark, monkeypatch):
 def test_a_failing_suite_fails_the_run_after_its_report(spark):
     layout = Layout(new_run_dir(spark, "gate"))
     lines = cleaning.standardize(landed(spark, (None, "2", DAY)))
-    path = quality_jobs.store_report(lines, DAY, [Check(*_check())], layout)
+    path = quality_jobs.store_report(lines, DAY, [HAS_INVOICE], layout)
     with pytest.raises(quality_jobs.QualityGateFailed):
         quality_jobs.require_passed(spark, path)
     assert quality_jobs.read_report(spark, path).first()["success"] is False
