@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillroll.llm.rows import row_hash, whole_row
 from tillroll.llm.stored import stored
 from tillroll.sources.tables import read_table
 
@@ -79,12 +80,32 @@ def mix_sources(
     like the new ones are replaced.
     """
     documents = documents.drop("size", "source_size", "target", "copies")
-    names = documents.columns
-    plain = [c for c, kind in documents.dtypes if "map<" not in kind and "variant" not in kind]
-    chance = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), *plain), 12) + F.lit(0.5)) / F.lit(float(1 << 52))
+    return _drawn(documents, weights, share, preference, seed).select("row.*", "size", "source_size", "target", "copies")
+
+
+def mixed_documents(
+    documents: DataFrame,
+    weights: Sequence[float] = (3, 1, 2),
+    share: float = 1.5,
+    preference: Column | None = None,
+    seed: int = 42,
+) -> DataFrame:
+    """The mix itself: every row of ``documents`` as often as ``mix_sources`` takes it."""
+    drawn = _drawn(documents, weights, share, preference, seed).where("copies > 0")
+    return drawn.select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*")
+
+
+def _drawn(
+    documents: DataFrame, weights: Sequence[float], share: float, preference: Column | None, seed: int
+) -> DataFrame:
+    chance = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), row_hash(documents)), 12) + F.lit(0.5)) / F.lit(float(1 << 52))
     liking = F.greatest(F.lit(0.0), F.coalesce(preference, F.lit(0.0))) if preference is not None else F.lit(1.0)
     rows = documents.select(
-        "*", word_count(F.col("text")).alias("size"), chance.alias("_chance"), liking.cast("double").alias("_liking")
+        whole_row(),
+        "source",
+        word_count(F.col("text")).alias("size"),
+        chance.alias("_chance"),
+        liking.cast("double").alias("_liking"),
     )
     slim = stored(rows.select("source", "size", "_chance", "_liking"), "sizes")
 
@@ -113,7 +134,7 @@ def mix_sources(
         (F.col("_rank") <= F.col("cut")) | F.array_contains("extra", F.col("_rank"))
     )
     return chosen.select(
-        *[F.col(f"`{c}`") for c in names],
+        "row",
         "size",
         "source_size",
         "target",

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.grouped import complete_groups
+from tillroll.llm.rows import whole_row
 from tillroll.llm.stored import stored
 from tillroll.llm.tokens import mix, slices, span_hashes, split_words
 from tillroll.sources.tables import read_table
@@ -193,11 +194,12 @@ def remove_repeated_passages(documents: DataFrame, window: int = WINDOW) -> Data
             [pa.array(c, k) for c, k in zip(columns, kinds)], ["kept", "n_words", "n_removed"]
         )
 
-    documents = documents.drop("kept", "n_words", "n_removed")
     return (
-        documents.join(runs, F.col("doc_id").eqNullSafe(F.col("_doc_id")), "left")
-        .withColumn("_found", kept("text", "_runs"))
-        .select(*[F.col(f"`{c}`") for c in documents.columns], "_found.*")
+        documents.drop("kept", "n_words", "n_removed")
+        .select(whole_row())
+        .join(runs, F.col("row.doc_id").eqNullSafe(F.col("_doc_id")), "left")
+        .select("row", kept("row.text", "_runs").alias("found"))
+        .select("row.*", "found.*")
     )
 
 

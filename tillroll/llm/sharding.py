@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillroll.llm.rows import row_hash, whole_row
 from tillroll.sources.tables import read_table
 
 #: About as many rows are numbered together; a shard has at least LEAST_BLOCKS such blocks.
@@ -53,12 +54,11 @@ def assign_shards(rows: DataFrame, key: str, shards: int, rows_per_block: int =
     shifted by the size of those before, so no task holds a whole shard.
     """
     rows = rows.drop("shard", "slot", "grown_shard")
-    plain = [c for c, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
     placed = rows.select(
-        "*",
+        whole_row(),
         jump_shard(F.col(key), shards).alias("shard"),
         jump_shard(F.col(key), shards + 1).alias("grown_shard"),
-        F.xxhash64(*plain).alias("_order"),
+        row_hash(rows).alias("_order"),
     )
     largest = placed.groupBy("shard").count().agg(F.max("count")).first()[0] or 0
     block = F.pmod("_order", F.lit(max(LEAST_BLOCKS, largest // rows_per_block + 1)))
@@ -70,7 +70,7 @@ def assign_shards(rows: DataFrame, key: str, shards: int, rows_per_block: int =
     number = F.row_number().over(Window.partitionBy("shard", "_block").orderBy("_order"))
     numbered = placed.withColumn("_block", block).withColumn("_number", number)
     return numbered.join(shifts, ["shard", "_block"]).select(
-        *[F.col(f"`{c}`") for c in rows.columns],
+        "row.*",
         "shard",
         (F.col("_shift") + F.col("_number") - 1).cast("long").alias("slot"),
         "grown_shard",

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.graph import connected_components
+from tillroll.llm.rows import row_hash, whole_row
 from tillroll.llm.stored import stored
 from tillroll.sources.tables import read_table
 
@@ -126,16 +127,15 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = 3, max_bits:
 
     Among rows that share the smallest doc_id, the one with the smallest hash of its values stays.
     """
-    plain = [c for c, kind in documents.dtypes if "map<" not in kind and "variant" not in kind]
-    row = F.xxhash64(*plain).alias("_row_hash")
+    hashed = row_hash(documents).alias("hash")
     prints = stored(
-        documents.select("doc_id", row, fingerprint(F.col("text"), shingle_words).alias("fingerprint")), "prints"
-    )
-    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row_hash"))
-    kept = near_duplicates(prints, max_bits).groupBy("component").agg(first.alias("first")).select("first._row_hash")
-    return documents.withColumn("_row_hash", row).join(kept, "_row_hash").dropDuplicates(["_row_hash"]).select(
-        *[F.col(f"`{c}`") for c in documents.columns]
+        documents.select("doc_id", hashed, fingerprint(F.col("text"), shingle_words).alias("fingerprint")), "prints"
     )
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "hash"))
+    groups = near_duplicates(prints, max_bits).groupBy("component").agg(first.alias("first"))
+    kept = groups.select(F.col("first.doc_id").alias("kept_id"), "first.hash")
+    rows = documents.select(whole_row(), "doc_id", hashed).join(kept, "hash").where("doc_id <=> kept_id")
+    return rows.dropDuplicates(["doc_id", "hash"]).select("row.*")
 
 
 def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
