@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillroll.llm import decontamination, mixing, quality, sharding, simhash
 from tillroll.llm.stored import stored
@@ -29,13 +28,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that each source has its share of the words."""
-    copies = F.explode(F.sequence(F.lit(1), F.col("copies")))
-    return (
-        mixing.mix_sources(docs)
-        .where("copies > 0")
-        .select(*[F.col(f"`{c}`") for c in docs.columns], copies.alias("_copy"))
-        .drop("_copy")
-    )
+    return mixing.mixed_documents(docs)
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
