@@ -15,6 +15,7 @@ CASES = [
     (h.batch_profile, h.BATCH_PROFILE_SQL),
     (h.country_variants, h.COUNTRY_VARIANTS_SQL),
     (a.monthly_country_rollup, a.MONTHLY_COUNTRY_ROLLUP_SQL),
+    (a.monthly_net_revenue, a.MONTHLY_NET_REVENUE_SQL),
     (a.invoice_totals, a.INVOICE_TOTALS_SQL),
     (a.top_n_products, a.TOP_N_PRODUCTS_SQL),
     (a.top_products_per_country, a.TOP_PRODUCTS_PER_COUNTRY_SQL),

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.calendar import iso_weekday, month_label, utc_day, utc_hour
 from tillroll.functions.money import AMOUNT_TYPE, line_amount, to_money
+from tillroll.functions.text import description_key
 from tillroll.operators import marts
 
 
@@ -184,6 +185,56 @@ def daily_revenue_anomalies(daily: DataFrame, window_days: int = 28, threshold:
     )
 
 
+def monthly_net_revenue(typed: DataFrame) -> DataFrame:
+    """Per month: sales, cancellations, discounts, bad debt and their sum, the net revenue.
+
+    Repeated lines count once. Negative prices count only as bad debt.
+    """
+    keys = ["InvoiceNo", "StockCode", "InvoiceDate", "CustomerID", "Quantity", "UnitPrice"]
+    known = typed.dropna(subset=[*keys[:3], *keys[4:], "Country"]).select(*keys).distinct()
+    kind = (
+        F.when(F.col("InvoiceNo").startswith("C"), "cancellations")
+        .when(F.col("InvoiceNo").startswith("A"), "bad_debt")
+        .when(F.col("StockCode") == "DISC", "discounts")
+        .otherwise("sales")
+    )
+    lines = known.select(month_label(utc_day("InvoiceDate")).alias("month"), kind.alias("kind"), "UnitPrice", line_amount().alias("_amount"))
+    amount = F.col("_amount")
+    kinds = [
+        to_money(F.sum(F.when(F.col("kind") == k, amount).otherwise(0))).alias(k)
+        for k in ("sales", "cancellations", "discounts", "bad_debt")
+    ]
+    counted = lines.where((F.col("UnitPrice") >= 0) | (F.col("kind") == "bad_debt"))
+    return counted.groupBy("month").agg(*kinds, to_money(F.sum(amount)).alias("net_revenue"))
+
+
+def product_dimension(history: DataFrame) -> DataFrame:
+    """Each product's successive descriptions with the dates from and to which they hold.
+
+    Spelling variants in case and spacing are one name. A day's name is the one on most of its
+    lines (ties: the first in code-point order); days in a row with one name form a version.
+    """
+    named = history.where(F.col("Description").isNotNull()).groupBy(
+        "StockCode", utc_day("InvoiceDate").alias("day"), description_key("Description").alias("name")
+    )
+    days = (
+        named.agg(F.count(F.lit(1)).alias("n"))
+        .groupBy("StockCode", "day")
+        .agg(F.min(F.struct((-F.col("n")).alias("n"), "name"))["name"].alias("name"))
+    )
+    by_time = Window.partitionBy("StockCode").orderBy("day")
+    starts = days.withColumn("before", F.lag("name").over(by_time)).where("before is null or before <> name")
+    until = F.date_sub(F.lead("day").over(by_time), 1)
+    return starts.select(
+        "StockCode",
+        F.row_number().over(by_time).cast("int").alias("version"),
+        F.col("name").alias("description"),
+        F.col("day").alias("valid_from"),
+        until.alias("valid_to"),
+        until.isNull().alias("is_current"),
+    )
+
+
 def batch_returns(typed_raw: DataFrame) -> DataFrame:
     """Return lines: cancellation invoices with a negative quantity and a valid price,
     each distinct raw line once across all batches."""

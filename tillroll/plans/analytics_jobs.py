@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import approx, customers, marts, sales
+from tillroll.operators import approx, cleaning, customers, marts, sales
 from tillroll.operators.cleaning import RAW_COLUMNS, _typed_exprs
 from tillroll.plans.history_jobs import HISTORY_SNAPSHOT, history
-from tillroll.plans.sql_common import AMOUNT, HISTORY_CTE, money
+from tillroll.plans.sql_common import AMOUNT, HISTORY_CTE, TYPED_LINES_CTE, money
 from tillroll.sources.storage import shared_root
 from tillroll.sources.tables import invoice_lines
 
@@ -101,6 +101,16 @@ def _typed_with_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lines.select(*[F.col(c).alias("raw_" + c) for c in RAW_COLUMNS], *_typed_exprs(), "ingest_date")
 
 
+def monthly_net_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly sales less cancellations, discounts and bad debt."""
+    return sales.monthly_net_revenue(cleaning.standardize(invoice_lines(spark, tables_dir)))
+
+
+def product_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The descriptions of every product with their validity dates."""
+    return sales.product_dimension(history(spark, tables_dir))
+
+
 def returns_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Returns (cancellation lines, each distinct raw line once) against units sold."""
     returns = sales.batch_returns(_typed_with_raw(spark, tables_dir)).dropDuplicates(["raw_" + c for c in RAW_COLUMNS])
@@ -229,3 +239,14 @@ def rfm_kmeans_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
     from tillroll.operators import segments
 
     return segments.kmeans_segments(_known_rfm(spark, tables_dir))
+
+MONTHLY_NET_REVENUE_SQL = f"""WITH {TYPED_LINES_CTE.strip()},
+lines AS (SELECT DISTINCT InvoiceNo, StockCode, InvoiceDate, CustomerID, Quantity, UnitPrice FROM typed
+  WHERE InvoiceNo IS NOT NULL AND StockCode IS NOT NULL AND Country IS NOT NULL AND InvoiceDate IS NOT NULL
+    AND Quantity IS NOT NULL AND UnitPrice IS NOT NULL),
+kinds AS (SELECT strftime(InvoiceDate, '%Y-%m') AS month, UnitPrice, {AMOUNT} AS amount,
+    CASE WHEN InvoiceNo LIKE 'C%' THEN 'cancellations' WHEN InvoiceNo LIKE 'A%' THEN 'bad_debt'
+         WHEN StockCode = 'DISC' THEN 'discounts' ELSE 'sales' END AS kind FROM lines)
+SELECT month, {", ".join(f"{money(f'coalesce(sum(amount) FILTER (WHERE kind = {chr(39)}{k}{chr(39)}), 0)')} AS {k}" for k in ("sales", "cancellations", "discounts", "bad_debt"))},
+       {money("sum(amount)")} AS net_revenue
+FROM kinds WHERE UnitPrice >= 0 OR kind = 'bad_debt' GROUP BY 1"""

@@ -16,10 +16,10 @@ regular expression (``regexp_extract_all``) and each field is unquoted with
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.sources.tables import RAW_COLUMNS
+from tillroll.sources.tables import LANDED_SCHEMA, RAW_COLUMNS
 
 HEADER = ",".join(RAW_COLUMNS)
 
@@ -33,6 +33,18 @@ _CLOSED = r'^"((?:[^"]|"")*+)"([\s\S]*)$'
 LANDED_EXPORT_COLUMNS = ["file_name", "line_no", *RAW_COLUMNS, "ingest_date"]
 
 
+def read_csv_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The records of all CSV files under ``folder/ingest_date=<D>/``, every value as text.
+
+    Each file starts with a header. Quoted fields keep commas, doubled quotes and line breaks;
+    spaces and backslashes stay as they are, and an empty field is NULL.
+    """
+    files = spark.read.schema(LANDED_SCHEMA).csv(
+        folder, header=True, quote='"', escape='"', multiLine=True, lineSep="\n", encoding="UTF-8"
+    )
+    return files.select(*[F.nullif(F.col(c), F.lit("")).alias(c) for c in RAW_COLUMNS], "ingest_date")
+
+
 def strip_cr(line: Column) -> Column:
     """The line without one trailing carriage return."""
     return F.regexp_replace(line, r"\r\z", "")
