@@ -24,7 +24,9 @@ def _sales(history: DataFrame) -> DataFrame:
 def monthly_country_rollup(history: DataFrame) -> DataFrame:
     """Revenue, invoices and customers per (month, country), per month and in total."""
     lines = _sales(history).withColumn("month", month_label(utc_day("InvoiceDate")))
-    rolled = lines.rollup("month", "Country").agg(
+    # One row per invoice and customer first: the rollup copies every row it is given several times.
+    invoices = lines.groupBy("month", "Country", "InvoiceNo", "CustomerID").agg(F.sum("_amount").alias("_amount"))
+    rolled = invoices.rollup("month", "Country").agg(
         to_money(F.sum("_amount")).alias("revenue"),
         F.count_distinct("InvoiceNo").alias("orders"),
         F.count_distinct("CustomerID").alias("customers"),

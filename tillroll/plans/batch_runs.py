@@ -90,7 +90,7 @@ def backfill(
     ).parquet(layout.layer("landing"))
     landing = spark.read.schema(LANDED_SCHEMA).parquet(layout.layer("landing"))
     # Clean: every batch deduplicated on its own.
-    store_silver(cleaning.clean(landing, rule_set), layout)
+    store_silver(cleaning.clean(landing, rule_set), layout, landing)
     silver = read_silver(spark, layout)
     # Validate: the suite per batch, one report per batch.
     results = quality.evaluate(silver, checks, by=["ingest_date"])
@@ -113,17 +113,18 @@ def backfill(
     passing = silver.join(F.broadcast(verdicts.where("passed").select("ingest_date")), "ingest_date", "left_semi")
     per = ("ingest_date",)
     mart_frames = {
-        "daily_revenue": marts.daily_revenue(passing, per),
-        "top_products": marts.top_products(passing, per),
-        "country_performance": marts.country_performance(passing, per),
-        "customer_rfm": marts.customer_rfm(passing, None),
+        "daily_revenue": (marts.daily_revenue(passing, per), "date"),
+        "top_products": (marts.top_products(passing, per), "StockCode"),
+        "country_performance": (marts.country_performance(passing, per), "Country"),
+        "customer_rfm": (marts.customer_rfm(passing, None), "CustomerID"),
     }
     mart_counts = []
-    for name, df in mart_frames.items():
+    for name, (df, key) in mart_frames.items():
         out = df.withColumnRenamed("ingest_date", "ds")
         parts = ["ds", "date"] if name == "daily_revenue" else ["ds"]
         path = f"{layout.layer('gold')}/{name}"
-        out.repartition(*parts).write.mode("overwrite").options(**dynamic).partitionBy(*parts).parquet(path)
+        # Ranges of batch and key: neighbouring batches share a task, a large one is spread over several.
+        out.repartitionByRange("ds", key).write.mode("overwrite").options(**dynamic).partitionBy(*parts).parquet(path)
         mart_counts.append(_count_by_batch(spark.read.parquet(path), "ds", "_n"))
     mart_rows = mart_counts[0]
     for m in mart_counts[1:]:

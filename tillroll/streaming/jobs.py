@@ -68,7 +68,7 @@ def stream_land_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
     export = export_text(spark, tables_dir)
     incoming, landing, checkpoint = f"{root}/incoming", f"{root}/landing", f"{root}/_checkpoint"
     for wave in _waves(export):
-        arrivals = export.where(F.col("ingest_date").isin(wave)).repartition("ingest_date")
+        arrivals = export.where(F.col("ingest_date").isin(wave)).repartitionByRange("ingest_date", "file_name", "line_no")
         arrivals.write.mode("append").partitionBy("ingest_date").parquet(incoming)
         land_exports_stream(spark, incoming, landing, checkpoint)
     return read_landed(spark, landing)
