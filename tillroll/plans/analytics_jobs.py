@@ -235,6 +235,13 @@ def association_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     return baskets.association_rules(history(spark, tables_dir))
 
 
+def similar_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tillroll.operators import similar
+
+    shared_root(spark)
+    return similar.similar_products(history(spark, tables_dir))
+
+
 def rfm_kmeans_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
     from tillroll.operators import segments
 

@@ -9,6 +9,7 @@ batch's output lands in its own folder.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from tillroll.plans import mart_jobs
 from tillroll.plans.cleaning_jobs import clean_and_store_batch
 from tillroll.plans.common import lines_and_batch, one_batch, rules
 from tillroll.plans.quality_jobs import QualityGateFailed, gate, store_report, suite
+from tillroll.plans.runlog_jobs import STAGES
 from tillroll.sources.rules import CleaningRules
 from tillroll.sources.storage import DEFAULT_DATASET, Layout, new_run_dir, read_batch, write_batch
 from tillroll.sources.suites import SILVER_SUITE, Check
@@ -26,36 +28,50 @@ from tillroll.sources.tables import LANDED_SCHEMA, SILVER_SCHEMA, RAW_COLUMNS
 STAGE_SCHEMA = "stage string, rows bigint, passed boolean"
 
 
-def run_batch(
+def run_stages(
     spark: SparkSession,
     lines: DataFrame,
     d: dt.date,
     rule_set: CleaningRules,
     checks: list[Check],
     layout: Layout,
-    raise_on_failure: bool = False,
-) -> list[tuple[str, int, bool]]:
+    first: str = "land",
+) -> Iterator[tuple[str, int, bool]]:
     """Land, clean, validate and (only when the suite passes) publish batch ``d``.
 
-    Returns ``(stage, rows written, passed)`` for each stage that ran. A failed gate
+    Yields ``(stage, rows written, passed)`` as each stage finishes. Stages before
+    ``first`` are not repeated: the run goes on from their stored output. A failed gate
     leaves any existing marts of ``d`` untouched; its report is written regardless.
     """
-    stages = []
-    landed = write_batch(one_batch(lines, d).select(*RAW_COLUMNS, "ingest_date"), layout.landing(d))
-    stages.append(("land", landed, True))
-    landing = read_batch(spark, layout.landing(d), LANDED_SCHEMA)
-    funnel = clean_and_store_batch(landing, d, rule_set, layout)
-    stages.append(("clean", funnel["after_dedup"], True))
+    todo = STAGES[STAGES.index(first) :]
+    if "land" in todo:
+        yield "land", write_batch(one_batch(lines, d).select(*RAW_COLUMNS, "ingest_date"), layout.landing(d)), True
+    if "clean" in todo:
+        landing = read_batch(spark, layout.landing(d), LANDED_SCHEMA)
+        yield "clean", clean_and_store_batch(landing, d, rule_set, layout)["after_dedup"], True
     silver = read_batch(spark, layout.silver(d), SILVER_SCHEMA)
-    report_path = store_report(silver, d, checks, layout)
-    passed = gate(spark, report_path)
-    stages.append(("validate", 1, passed))
-    if not passed:
-        if raise_on_failure:
-            raise QualityGateFailed(f"batch {d} failed suite {checks[0].suite_name}; report at {report_path}")
-        return stages
-    counts = mart_jobs.publish(silver, d, layout)
-    stages.append(("publish", sum(counts.values()), True))
+    if "validate" in todo:
+        passed = gate(spark, store_report(silver, d, checks, layout))
+        yield "validate", 1, passed
+    else:
+        passed = gate(spark, layout.report(d))
+    if passed:
+        yield "publish", sum(mart_jobs.publish(silver, d, layout).values()), True
+
+
+def run_batch(
+    spark: SparkSession,
+    lines: DataFrame,
+    d: dt.date,
+    rule_set: CleaningRules,
+    checks: list[Check],
+    layout: Layout,
+    raise_on_failure: bool = False,
+) -> list[tuple[str, int, bool]]:
+    """Run every stage of batch ``d``; returns ``(stage, rows written, passed)`` for each that ran."""
+    stages = list(run_stages(spark, lines, d, rule_set, checks, layout))
+    if raise_on_failure and not stages[-1][2]:
+        raise QualityGateFailed(f"batch {d} failed suite {checks[0].suite_name}; report at {layout.report(d)}")
     return stages
 
 

@@ -43,9 +43,8 @@ def stage_run_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def resume_after_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
+def next_stages(log: DataFrame) -> DataFrame:
     """Per batch with unfinished work: the first stage not done, its last status and attempts."""
-    log = run_log(spark, tables_dir)
     latest_w = Window.partitionBy("dataset", "ingest_date", "stage").orderBy(
         F.col("attempt").desc(), F.col("started_at").desc()
     )
@@ -77,6 +76,11 @@ def resume_after_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def resume_after_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where processing must resume, for each batch of the run log that is not finished."""
+    return next_stages(run_log(spark, tables_dir))
+
+
 def batch_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Days inside the landed batch range with no batch, and whether the scheduler ran."""
     lines = invoice_lines(spark, tables_dir)

@@ -17,7 +17,7 @@ from tillroll.sources.storage import new_run_dir
 from tillroll.sources.suites import SILVER_SUITE
 from tillroll.sources.tables import export_text, invoice_lines
 from tillroll.streaming.exports_stream import land_exports_stream, read_landed
-from tillroll.streaming.silver_stream import SilverStream, land_in_order
+from tillroll.streaming.silver_stream import OUTPUTS, SilverStream, land_in_order
 
 
 def _waves(df: DataFrame) -> tuple[list, list]:
@@ -27,10 +27,10 @@ def _waves(df: DataFrame) -> tuple[list, list]:
     return dates[:half], dates[half:]
 
 
-def run_silver_stream(spark: SparkSession, tables_dir: str) -> SilverStream:
+def run_silver_stream(spark: SparkSession, tables_dir: str, outputs: tuple[str, ...] = OUTPUTS) -> SilverStream:
     root = new_run_dir(spark, "silver_stream")
     lines = invoice_lines(spark, tables_dir)
-    job = SilverStream(spark, root, rules(spark, tables_dir), suite(spark, tables_dir, SILVER_SUITE))
+    job = SilverStream(spark, root, rules(spark, tables_dir), suite(spark, tables_dir, SILVER_SUITE), outputs=outputs)
     landing = f"{root}/landing"
     for wave in _waves(lines):
         land_in_order(lines, landing, wave)
@@ -39,27 +39,27 @@ def run_silver_stream(spark: SparkSession, tables_dir: str) -> SilverStream:
 
 
 def stream_clean_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return run_silver_stream(spark, tables_dir).silver()
+    return run_silver_stream(spark, tables_dir, ("silver",)).silver()
 
 
 def stream_daily_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return run_silver_stream(spark, tables_dir).daily_revenue()
+    return run_silver_stream(spark, tables_dir, ("daily_revenue",)).daily_revenue()
 
 
 def stream_rejected_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return run_silver_stream(spark, tables_dir).rejected()
+    return run_silver_stream(spark, tables_dir, ("rejected",)).rejected()
 
 
 def stream_quality_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return run_silver_stream(spark, tables_dir).quality()
+    return run_silver_stream(spark, tables_dir, ("quality",)).quality()
 
 
 def stream_customer_last_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return run_silver_stream(spark, tables_dir).customers()
+    return run_silver_stream(spark, tables_dir, ("customers",)).customers()
 
 
 def stream_hourly_country_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return run_silver_stream(spark, tables_dir).hourly_country_revenue()
+    return run_silver_stream(spark, tables_dir, ("hourly_country_revenue",)).hourly_country_revenue()
 
 
 def stream_land_exports(spark: SparkSession, tables_dir: str) -> DataFrame:

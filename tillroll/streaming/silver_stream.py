@@ -12,8 +12,10 @@ micro-batch id, so a restart after a failure rewrites, never duplicates, that ba
 * daily revenue: the day rows touched by newly emitted lines, recomputed and upserted;
 * hourly country revenue: rows at or after the watermark (latest invoice time of all
   earlier batches minus the allowed lateness), with late rows counted per batch;
-* customer state: last invoice time, orders, spend and first batch of each customer
-  touched by the micro-batch.
+* customer state: last invoice time, spend and first batch of each invoice, added up per
+  customer when read; a micro-batch adds to the state without reading earlier lines.
+
+A job computes only the outputs it is asked for.
 """
 
 from __future__ import annotations
@@ -25,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.calendar import month_label, utc_day, utc_hour_start
-from tillroll.functions.money import line_amount, to_money
+from tillroll.functions.money import line_amount, money_sum, to_money
 from tillroll.operators import cleaning, marts, quality
 from tillroll.sources.rules import CleaningRules
 from tillroll.sources.storage import read_if_present
@@ -34,16 +36,28 @@ from tillroll.sources.tables import LANDED_SCHEMA, SILVER_SCHEMA
 
 SILVER_MONTH_SCHEMA = SILVER_SCHEMA + ", invoice_month string"
 
+FROM_SILVER = ("silver", "daily_revenue", "customers", "hourly_country_revenue")
+OUTPUTS = (*FROM_SILVER, "rejected", "quality")
+
 
 class SilverStream:
     """Paths and rules of one continuous cleaning job."""
 
-    def __init__(self, spark: SparkSession, root: str, rules: CleaningRules, checks: list[Check], lateness_hours: int = 48):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        rules: CleaningRules,
+        checks: list[Check],
+        lateness_hours: int = 48,
+        outputs: tuple[str, ...] = OUTPUTS,
+    ):
         self.spark = spark
         self.root = root
         self.rules = rules
         self.checks = checks
         self.lateness = lateness_hours
+        self.outputs = outputs
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -78,9 +92,31 @@ class SilverStream:
             batch.unpersist()
 
     def _outputs(self, batch: DataFrame, epoch: int) -> None:
+        epoch_part = f"epoch={epoch}"
+        typed = cleaning.standardize(batch)
+        if "rejected" in self.outputs:
+            cleaning.rejected(batch, self.rules).write.mode("overwrite").parquet(self.path(f"quarantine/{epoch_part}"))
+        if "quality" in self.outputs:
+            results = quality.evaluate(typed, self.checks, by=["ingest_date"])
+            results.write.mode("overwrite").parquet(self.path(f"quality/{epoch_part}"))
+            results.where(~F.col("success")).withColumn("alert", F.format_string(
+                "batch %s: check %d (%s on %s) failed with %d violations",
+                F.col("ingest_date").cast("string"), "position", "expectation_type", "column_name", "unexpected",
+            )).write.mode("overwrite").parquet(self.path(f"alerts/{epoch_part}"))
+        if not set(self.outputs) & set(FROM_SILVER):
+            return
+        emitted = self._emit(typed, epoch)
+        if "hourly_country_revenue" in self.outputs:
+            self._hourly(emitted, epoch)
+        if "daily_revenue" in self.outputs:
+            self._daily(emitted, epoch)
+        if "customers" in self.outputs:
+            self._customers(emitted, epoch)
+
+    def _emit(self, typed: DataFrame, epoch: int) -> DataFrame:
+        """Store the clean lines whose key no earlier batch had; return them read back."""
         spark = self.spark
         keys = list(self.rules.dedup_keys)
-        typed = cleaning.standardize(batch)
         clean = cleaning.deduplicate(
             typed.where(cleaning.required_present(self.rules) & cleaning.within_bounds(self.rules)), self.rules
         )
@@ -95,28 +131,21 @@ class SilverStream:
         key_schema = ", ".join(f"{c} {t}" for c, t in _KEY_TYPES)
         seen = self._earlier("emitted_keys", key_schema + ", invoice_month string", epoch)
         if seen is not None and months:
+            # The keys lie in one folder per invoice month: only the months at hand are read.
             seen = seen.where(F.col("invoice_month").isin(months))
             cond = [first[k].eqNullSafe(seen[k]) for k in keys]
-            new = first.join(seen, cond, "left_anti")
-        else:
-            new = first
-        epoch_part = f"epoch={epoch}"
-        new.write.mode("overwrite").parquet(self.path(f"silver/{epoch_part}"))
-        emitted = spark.read.schema(SILVER_MONTH_SCHEMA).parquet(self.path(f"silver/{epoch_part}"))
-        emitted.select(*keys, "invoice_month").write.mode("overwrite").parquet(self.path(f"emitted_keys/{epoch_part}"))
-
-        cleaning.rejected(batch, self.rules).write.mode("overwrite").parquet(self.path(f"quarantine/{epoch_part}"))
-
-        results = quality.evaluate(typed, self.checks, by=["ingest_date"])
-        results.write.mode("overwrite").parquet(self.path(f"quality/{epoch_part}"))
-        results.where(~F.col("success")).withColumn("alert", F.format_string(
-            "batch %s: check %d (%s on %s) failed with %d violations",
-            F.col("ingest_date").cast("string"), "position", "expectation_type", "column_name", "unexpected",
-        )).write.mode("overwrite").parquet(self.path(f"alerts/{epoch_part}"))
-
-        self._hourly(emitted, epoch)
-        self._daily(emitted, epoch)
-        self._customers(emitted, epoch)
+            first = first.join(seen, cond, "left_anti")
+        silver = self.path(f"silver/epoch={epoch}")
+        first.write.mode("overwrite").parquet(silver)
+        emitted = spark.read.schema(SILVER_MONTH_SCHEMA).parquet(silver)
+        (
+            emitted.select(*keys, "invoice_month")
+            .repartitionByRange("invoice_month", "InvoiceNo", "StockCode")
+            .write.mode("overwrite")
+            .partitionBy("invoice_month")
+            .parquet(self.path(f"emitted_keys/epoch={epoch}"))
+        )
+        return emitted
 
     def _hourly(self, emitted: DataFrame, epoch: int) -> None:
         epoch_part = f"epoch={epoch}"
@@ -159,17 +188,13 @@ class SilverStream:
         fresh.write.mode("overwrite").parquet(self.path(f"daily_revenue/epoch={epoch}"))
 
     def _customers(self, emitted: DataFrame, epoch: int) -> None:
-        """Recompute the state of customers seen in this micro-batch from their emitted lines."""
-        who = emitted.where(F.col("CustomerID").isNotNull()).select("CustomerID").distinct()
-        silver = self.spark.read.schema(SILVER_MONTH_SCHEMA).parquet(self.path("silver"))
-        lines = silver.join(who, "CustomerID", "left_semi")
-        state = lines.groupBy("CustomerID").agg(
+        """Add the new lines' part of each customer's invoices to the state."""
+        part = emitted.where(F.col("CustomerID").isNotNull()).groupBy("CustomerID", "InvoiceNo").agg(
             F.max("InvoiceDate").alias("last_invoice_time"),
-            F.count_distinct("InvoiceNo").alias("orders"),
-            to_money(F.sum(line_amount())).alias("spend"),
+            money_sum(line_amount()).alias("spend"),
             F.min("ingest_date").alias("first_batch"),
         )
-        state.withColumn("epoch", F.lit(epoch)).write.mode("overwrite").parquet(self.path(f"customers/epoch={epoch}"))
+        part.write.mode("overwrite").parquet(self.path(f"customers/epoch={epoch}"))
 
     # -- outputs ------------------------------------------------------------------
 
@@ -194,10 +219,14 @@ class SilverStream:
         return self.spark.read.schema(schema).parquet(self.path("quality")).drop("epoch")
 
     def customers(self) -> DataFrame:
-        schema = "CustomerID string, last_invoice_time timestamp, orders bigint, spend double, first_batch date, epoch int"
-        df = self.spark.read.schema(schema).parquet(self.path("customers"))
-        w = Window.partitionBy("CustomerID").orderBy(F.col("epoch").desc())
-        return df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn", "epoch")
+        schema = "CustomerID string, InvoiceNo string, last_invoice_time timestamp, spend decimal(38,6), first_batch date"
+        state = self.spark.read.schema(schema).parquet(self.path("customers"))
+        return state.groupBy("CustomerID").agg(
+            F.max("last_invoice_time").alias("last_invoice_time"),
+            F.count_distinct("InvoiceNo").alias("orders"),
+            to_money(money_sum(F.col("spend"))).alias("spend"),
+            F.min("first_batch").alias("first_batch"),
+        )
 
     def hourly_country_revenue(self) -> DataFrame:
         rows = self.spark.read.schema("InvoiceDate timestamp, Country string, Quantity int, UnitPrice double").parquet(
@@ -208,7 +237,8 @@ class SilverStream:
         )
 
     def late_rows(self) -> DataFrame:
-        return self.spark.read.schema("ingest_date date, late_rows bigint").parquet(self.path("late_rows"))
+        late = self.spark.read.schema("ingest_date date, late_rows bigint").parquet(self.path("late_rows"))
+        return late.select("ingest_date", "late_rows")
 
 
 _KEY_TYPES = [
