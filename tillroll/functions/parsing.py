@@ -8,17 +8,15 @@ inside whole-stage code generation.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Accepted invoice time layouts: M/d/yyyy H:mm (month, day and hour with one or two
 # digits, a four-digit year, two-digit minutes) and yyyy-MM-dd HH:mm:ss. Each is checked
-# for the whole text with a regular expression; the numbers are then checked against the
-# calendar (30 February, month 13 or hour 24 give NULL) with plain arithmetic.
-_US_TIME = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{2}\z"
-_ISO_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+# for the whole text with a regular expression, as the parsers behind it accept more;
+# these reject times that do not exist (30 February, month 13 or hour 24 give NULL).
+_US_TIME = r"^[0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4} [0-9]{1,2}:[0-9]{2}\z"
+_ISO_TIME = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 # A plain decimal number with an optional exponent and surrounding white space. It keeps
 # out what Java's parser would also accept, such as a trailing 'd' or hexadecimal text.
@@ -29,51 +27,17 @@ def _as_column(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _days_in_month(y: Column, m: Column) -> Column:
-    leap = (F.pmod(y, F.lit(4)) == 0) & ((F.pmod(y, F.lit(100)) != 0) | (F.pmod(y, F.lit(400)) == 0))
-    return (
-        F.when(m == 2, F.when(leap, 29).otherwise(28))
-        .when(m.isin(4, 6, 9, 11), 30)
-        .otherwise(31)
-    )
-
-
 def parse_invoice_time(c: Column | str) -> Column:
     """Invoice time text -> UTC timestamp, NULL unless the whole text is a real time.
 
-    The digits are taken in one pass, validated against the calendar and turned into
-    seconds since the epoch, so no date parser runs per row and the result does not
-    depend on the session time zone.
+    The zone is added to the text, so the result does not depend on the session time
+    zone. The expression stays short because Spark copies it into the cleaning filter.
     """
     c = _as_column(c)
-    digits = F.regexp_extract_all(c, F.lit("[0-9]+"), 0)
-    numbers = F.transform(digits, lambda text: text.cast("int"))
-    # Both layouts as [year, month, day, hour, minute, second].
-    ordered = F.when(
-        c.rlike(_US_TIME),
-        _bound_to(numbers, lambda n: F.array(n[2], n[0], n[1], n[3], n[4], F.lit(0))),
-    ).when(c.rlike(_ISO_TIME), numbers)
-    return _bound_to(ordered, _timestamp)
-
-
-def _bound_to(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body`` of a value that is computed once, even where Spark copies the expression into a filter."""
-    return F.get(F.transform(F.array(value), body), F.lit(0))
-
-
-def _timestamp(n: Column) -> Column:
-    y, m, d, h, mi, sec = (n[i] for i in range(6))
-    valid = (
-        y.between(1, 9999)
-        & m.between(1, 12)
-        & (d >= 1)
-        & (d <= _days_in_month(y, m))
-        & h.between(0, 23)
-        & mi.between(0, 59)
-        & sec.between(0, 59)
+    utc = F.concat(c, F.lit("Z"))
+    return F.when(c.rlike(_US_TIME), F.try_to_timestamp(utc, F.lit("M/d/yyyy H:mmX"))).when(
+        c.rlike(_ISO_TIME), utc.try_cast("timestamp")
     )
-    seconds = F.unix_date(F.make_date(y, m, d)).cast("bigint") * 86400 + h * 3600 + mi * 60 + sec
-    return F.when(valid, F.timestamp_seconds(seconds))
 
 
 def _number(c: Column) -> Column:
