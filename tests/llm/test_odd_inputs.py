@@ -120,3 +120,14 @@ def test_likelier_texts_score_higher(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     found = {r["doc_id"]: r["per_word"] for r in likelihood.score_documents(docs).collect()}
     assert found[30] < found[0] < 0
+
+
+def test_rare_words_have_their_own_likelihood(spark):
+    """The words are made up for the test; there are more of them than tokens."""
+    words = [f"w{k}" for k in range(9000)]
+    common = " ".join(words[:3072] * 9)
+    rows = [(k, common) for k in range(2)] + [(2, " ".join(words[3072:])), (3, " ".join(words[3072:3172] * 6))]
+    docs = spark.createDataFrame([*rows, (4, " ".join(words[3072:3172])), (5, " ".join(words[3172:3272]))], "doc_id long, text string")
+    found = {r["doc_id"]: r["per_word"] for r in likelihood.score_documents(docs).collect()}
+    # Those of document 4 occur eight times in all, those of document 5 twice.
+    assert found[4] - found[5] > 1

@@ -12,14 +12,16 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.tokens import Words, slices, split_words
+from tillroll.llm.stored import stored
+from tillroll.llm.tokens import Words, mix, slices, split_words
 from tillroll.sources.tables import read_table
 
 #: Tokens are predicted in two steps, a class and a token of that class.
 CLASSES = 64
 TOKENS = CLASSES * CLASSES
 
-#: The most frequent words are tokens of their own; all others share the rest by their hash.
+#: The most frequent words are tokens of their own; all others share the rest by their hash, and
+#: each has the part of its token's probability that it has of the token's occurrences.
 OWN_TOKENS = 3072
 
 #: Neighbours that a token is predicted from, and the size of a word's vector.
@@ -40,10 +42,10 @@ class Vocabulary:
     words: np.ndarray  # sorted hashes
     tokens: np.ndarray  # of these words
     chance: np.ndarray  # of each token in the corpus
+    shared: np.ndarray  # occurrences of all words of each token that words share
 
-    def encode(self, words: Words) -> np.ndarray:
-        """The tokens of ``words``, with enough padding (token ``TOKENS``) around each text."""
-        hashes = words.hashes()
+    def encode(self, hashes: np.ndarray) -> np.ndarray:
+        """The tokens of words with these hashes."""
         token = OWN_TOKENS + (hashes % np.uint64(TOKENS - OWN_TOKENS)).astype(np.int64)
         if len(self.words):
             place = np.searchsorted(self.words, hashes).clip(max=len(self.words) - 1)
@@ -51,8 +53,8 @@ class Vocabulary:
         return token
 
 
-def corpus_vocabulary(documents: DataFrame) -> Vocabulary:
-    """Counts all words of ``documents`` and gives the most frequent ones a token each."""
+def word_counts(documents: DataFrame) -> DataFrame:
+    """``word``, the hash of each word of ``documents``, and its occurrences, ``times``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -60,21 +62,32 @@ def corpus_vocabulary(documents: DataFrame) -> Vocabulary:
                 found, times = np.unique(split_words(piece).hashes(), return_counts=True)
                 yield pa.record_batch([pa.array(found.view(np.int64)), pa.array(times)], ["word", "times"])
 
-    counts = (
-        documents.select("text").mapInArrow(count, "word long, times long").groupBy("word").agg(F.sum("times").alias("times"))
-    )
+    counts = documents.select("text").mapInArrow(count, "word long, times long")
+    return stored(counts.groupBy("word").agg(F.sum("times").alias("times")), "words")
+
+
+def frequent_words(counts: DataFrame) -> Vocabulary:
+    """Gives the most frequent of the counted words a token each."""
     rest = F.pmod("word", F.lit(TOKENS - OWN_TOKENS)).alias("bucket")
     # Hashes are unsigned, so a negative long stands for 2^64 more; the bucket count divides 2^64.
-    buckets = {r["bucket"]: r["times"] for r in counts.groupBy(rest).agg(F.sum("times").alias("times")).collect()}
+    buckets = counts.groupBy(rest).agg(F.sum("times").alias("times")).collect()
     top = counts.orderBy(F.desc("times"), "word").limit(OWN_TOKENS).collect()
     words = np.array([r["word"] for r in top], dtype=np.int64).view(np.uint64)
+    times = np.array([r["times"] for r in top], dtype=np.int64)
+    shared = np.zeros(TOKENS - OWN_TOKENS, dtype=np.int64)
+    for r in buckets:
+        shared[r["bucket"]] = r["times"]
+    np.subtract.at(shared, (words % np.uint64(len(shared))).astype(int), times)
     chance = np.ones(TOKENS)
-    chance[: len(top)] += [r["times"] for r in top]
-    for bucket, times in buckets.items():
-        chance[OWN_TOKENS + bucket] += times
-    np.subtract.at(chance, OWN_TOKENS + (words % np.uint64(TOKENS - OWN_TOKENS)).astype(int), [r["times"] for r in top])
+    chance[: len(top)] += times
+    chance[OWN_TOKENS:] += shared
     order = np.argsort(words)
-    return Vocabulary(words[order], order, chance / chance.sum())
+    return Vocabulary(words[order], order, chance / chance.sum(), shared)
+
+
+def corpus_vocabulary(documents: DataFrame) -> Vocabulary:
+    """Counts all words of ``documents`` and gives the most frequent ones a token each."""
+    return frequent_words(word_counts(documents))
 
 
 SHAPES = {
@@ -137,7 +150,8 @@ class Network:
             slopes.shift[:] += above.sum(axis=0)
             for k in range(len(OFFSETS)):
                 slopes.places[k] += (above * self.vectors[around[:, k]]).sum(axis=0)
-                np.add.at(slopes.vectors, around[:, k], above * self.places[k])
+                cells = around[:, k, None] * SIZE + np.arange(SIZE)
+                np.add.at(slopes.vectors.reshape(-1), cells.ravel(), (above * self.places[k]).ravel())
         return found
 
 
@@ -180,7 +194,7 @@ def train_network(documents: DataFrame, vocabulary: Vocabulary) -> Network:
             for batch in batches:
                 for _, piece in slices(batch["text"]):
                     words = split_words(piece)
-                    token = vocabulary.encode(words)
+                    token = vocabulary.encode(words.hashes())
                     drawn = rng.permutation(len(token))[: int(np.ceil(len(token) * TRAINED_SHARE))]
                     for at in np.array_split(drawn, -(-len(drawn) // STEP_WORDS)) if len(drawn) else []:
                         slopes = Network(np.zeros_like(start))
@@ -211,23 +225,41 @@ def train_network(documents: DataFrame, vocabulary: Vocabulary) -> Network:
 
 
 def pseudo_likelihood(text: Column, vocabulary: Vocabulary, net: Network) -> Column:
-    """``n_words`` and ``log_likelihood``, the sum of all words' conditional log-probabilities."""
+    """``n_words``, ``log_likelihood`` and ``rare``, the distinct words that share tokens, with their ``times``.
 
-    @F.arrow_udf("struct<n_words: long, log_likelihood: double>")
+    ``log_likelihood`` is the sum of all words' conditional log-probabilities, in which each rare
+    word counts as if it occurred once in the corpus; ``score_documents`` adds the log of its count.
+    """
+    rare_type = pa.struct([("word", pa.int64()), ("times", pa.int64())])
+
+    @F.arrow_udf("struct<n_words: long, log_likelihood: double, rare: array<struct<word: long, times: long>>>")
     def score(texts: pa.Array) -> pa.Array:
-        counts, sums = [], []
+        counts, sums, sizes, rare, times = ([np.zeros(0)] for _ in range(5))
         for _, piece in slices(texts):
             words = split_words(piece)
-            token, total = vocabulary.encode(words), np.zeros(len(piece))
+            hashes, text = words.hashes(), words.text_of_word()
+            token, total = vocabulary.encode(hashes), np.zeros(len(piece))
             for at in range(0, len(token), 1 << 15):
                 places = np.arange(at, min(at + (1 << 15), len(token)))
                 found = net.log_chances(_neighbours(words, token, places), token[places])
-                total += np.bincount(words.text_of_word()[places], found, len(piece))
+                total += np.bincount(text[places], found, len(piece))
+            sharing = np.flatnonzero(token >= OWN_TOKENS)
+            total -= np.bincount(text[sharing], np.log(vocabulary.shared[token[sharing] - OWN_TOKENS]), len(piece))
+            of_text = hashes[sharing] + mix(text[sharing].astype(np.uint64))
+            _, first, often = np.unique(of_text, return_index=True, return_counts=True)
+            order = np.argsort(first)
+            one = sharing[first[order]]
             counts.append(words.counts())
             sums.append(total)
-        columns = [np.concatenate(x) if x else np.zeros(0) for x in (counts, sums)]
+            sizes.append(np.bincount(text[one], minlength=len(piece)))
+            rare.append(hashes[one].view(np.int64))
+            times.append(often[order])
+        n_words, size, word, often = (np.concatenate(x[1:] or x).astype(np.int64) for x in (counts, sizes, rare, times))
+        pairs = pa.StructArray.from_arrays([pa.array(word), pa.array(often)], fields=list(rare_type))
+        ends = pa.array(np.append(0, np.cumsum(size)), pa.int32())
         return pa.StructArray.from_arrays(
-            [pa.array(columns[0].astype(np.int64)), pa.array(columns[1], pa.float64())], ["n_words", "log_likelihood"]
+            [pa.array(n_words), pa.array(np.concatenate(sums)), pa.ListArray.from_arrays(ends, pairs)],
+            ["n_words", "log_likelihood", "rare"],
         )
 
     return score(text)
@@ -236,14 +268,29 @@ def pseudo_likelihood(text: Column, vocabulary: Vocabulary, net: Network) -> Col
 def score_documents(documents: DataFrame) -> DataFrame:
     """``doc_id``, ``n_words``, ``log_likelihood`` and ``per_word`` of each whole text of ``documents``.
 
-    The vocabulary and the network come from the same documents. Texts without words and NULL
-    texts have the likelihood 0 and no ``per_word``.
+    The vocabulary and the network come from the same documents. Every word has its own
+    probability: a word that shares its token has its share of the token's. Texts without words
+    and NULL texts have the likelihood 0 and no ``per_word``.
     """
-    vocabulary = corpus_vocabulary(documents)
+    counts = word_counts(documents)
+    vocabulary = frequent_words(counts)
     net = train_network(documents, vocabulary)
     found = documents.select("doc_id", pseudo_likelihood(F.col("text"), vocabulary, net).alias("found"))
-    return found.select("doc_id", "found.*").withColumn(
-        "per_word", F.when(F.col("n_words") > 0, F.col("log_likelihood") / F.col("n_words"))
+    scored = stored(found.select(F.monotonically_increasing_id().alias("row"), "doc_id", "found.*"), "scores")
+    # Words that occur once are left out: the log of their count is 0.
+    repeated = counts.where("times > 1").select("word", F.log("times").alias("log_count"))
+    added = (
+        scored.select("row", F.inline("rare"))
+        .join(repeated, "word")
+        .groupBy("row")
+        .agg(F.sum(F.col("times") * F.col("log_count")).alias("added"))
+    )
+    likelihood = F.col("log_likelihood") + F.coalesce("added", F.lit(0.0))
+    return (
+        scored.drop("rare")
+        .join(added, "row", "left")
+        .select("doc_id", "n_words", likelihood.alias("log_likelihood"))
+        .withColumn("per_word", F.when(F.col("n_words") > 0, F.col("log_likelihood") / F.col("n_words")))
     )
 
 
