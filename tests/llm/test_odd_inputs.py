@@ -114,6 +114,35 @@ def test_licence_notices_are_named(spark):
     assert {k: v for k, v in found.items() if v} == {1: ["MIT"], 2: ["Apache-2.0"]}
 
 
+MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:"""
+
+BSD = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer."""
+
+GPL = """# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version 3 of the License, or
+# (at your option) any later version."""
+
+
+def test_wrapped_licence_notices_are_named(spark):
+    plain = "The market opened early and traders sold fruit\nuntil noon near the old harbour."
+    notices = {1: MIT, 2: BSD, 3: GPL, 4: MIT.replace("\n", "\r\n")}
+    rows = [(k, f"{plain}\n\n{notices.get(k, plain)}\n\n{plain}") for k in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    model = licences.train_notices(docs)
+    found = {r[0]: r[1]["licences"] for r in docs.select("doc_id", licences.licence_notices(docs["text"], model)).collect()}
+    assert {k: v for k, v in found.items() if v} == {1: ["MIT"], 2: ["BSD"], 3: ["GPL"], 4: ["MIT"]}
+
+
 def test_likelier_texts_score_higher(spark):
     usual = "the cat sat on the mat and the dog lay by the door"
     rows = [(k, " ".join([usual] * 20)) for k in range(30)] + [(30, " ".join(sorted(usual.split() * 20)))]

@@ -70,7 +70,8 @@ OTHER_SENTENCES = [
 FAMILIES = sorted(TEMPLATES)
 BUCKETS = 1 << 14
 
-#: A paragraph is a line; longer lines are read in stretches of twice this many words.
+#: A paragraph is a line, or all lines up to the next blank one; longer ones are read in
+#: overlapping stretches of twice this many words.
 BLOCK_WORDS = 30
 
 #: Documents whose paragraphs show the classifier what is no notice, and paragraphs drawn of each.
@@ -99,10 +100,14 @@ class Paragraphs:
     pairs: np.ndarray  # hashes of each word and the next one; 0 at the end of a paragraph
 
     @classmethod
-    def of(cls, texts: pa.Array) -> Paragraphs:
+    def of(cls, texts: pa.Array, wrapped: bool = False) -> Paragraphs:
+        """The lines of ``texts``; if ``wrapped``, single line breaks do not end a paragraph."""
         words = split_words(texts, PLAIN)
         hashes, text = words.hashes(), words.text_of_word()
-        line = text + np.searchsorted(np.flatnonzero(words.data == 10), words.begin)
+        breaks = np.flatnonzero(words.data == 10)
+        if wrapped:
+            breaks = breaks[1:][np.diff(np.searchsorted(words.begin, breaks)) == 0]
+        line = text + np.searchsorted(breaks, words.begin)
         new = np.flatnonzero(np.diff(line, prepend=-1))
         place = np.arange(len(line)) - np.repeat(new, np.diff(np.append(new, len(line))))
         first = np.flatnonzero(place % BLOCK_WORDS == 0)
@@ -239,9 +244,10 @@ def licence_notices(text: Column, model: NoticeModel) -> Column:
     def scan(texts: pa.Array) -> pa.Array:
         names, scores = [set() for _ in range(len(texts))], [0.0] * len(texts)
         for start, piece in slices(texts):
-            for row, family, chance in model.notices(Paragraphs.of(piece)):
-                names[start + row].add(family)
-                scores[start + row] = max(scores[start + row], chance)
+            for wrapped in (False, True):
+                for row, family, chance in model.notices(Paragraphs.of(piece, wrapped)):
+                    names[start + row].add(family)
+                    scores[start + row] = max(scores[start + row], chance)
         return pa.StructArray.from_arrays(
             [pa.array([sorted(n) for n in names], pa.list_(pa.string())), pa.array(scores, pa.float64())],
             ["licences", "score"],
