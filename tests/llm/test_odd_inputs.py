@@ -1,5 +1,6 @@
 """Odd rows: NULLs, empty texts, repeated rows, empty tables and clashing names. All texts are made up for the test."""
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -143,6 +144,23 @@ def test_wrapped_licence_notices_are_named(spark):
     assert {k: v for k, v in found.items() if v} == {1: ["MIT"], 2: ["BSD"], 3: ["GPL"], 4: ["MIT"]}
 
 
+def test_all_licences_of_a_notice_are_named():
+    plain = ["The market opened early and traders sold fruit until noon near the old harbour."] * 40
+    model = licences.fit(plain)
+    notices = {
+        "Licensed under the Apache License, Version 2.0 or the MIT License": {"Apache-2.0", "MIT"},
+        "Licensed under CC BY-NC 4.0.": {"CC-BY-NC"},
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": {"CC-BY-SA"},
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser "
+        "General Public License as published by the Free Software Foundation": {"LGPL"},
+    }
+    for text, names in notices.items():
+        assert {n[1] for n in model.notices(licences.Paragraphs.of(pa.array([text])))} == names
+    for family, wordings in licences.TEMPLATES.items():
+        for text in wordings:
+            assert {n[1] for n in model.notices(licences.Paragraphs.of(pa.array([text])))} == {family}
+
+
 def test_likelier_texts_score_higher(spark):
     usual = "the cat sat on the mat and the dog lay by the door"
     rows = [(k, " ".join([usual] * 20)) for k in range(30)] + [(30, " ".join(sorted(usual.split() * 20)))]

@@ -44,6 +44,8 @@ TEMPLATES = {
     "LGPL": [
         "This library is licensed under the GNU Lesser General Public License, version 3.",
         "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser "
+        "General Public License as published by the Free Software Foundation",
     ],
     "MIT": [
         "Released under the MIT License.",
@@ -78,8 +80,8 @@ BLOCK_WORDS = 30
 TRAINING_ROWS = 2000
 TRAINING_PARAGRAPHS = 5
 
-#: Share of the paragraphs without a notice that may pass the classifier.
-FALSE_ALARMS = 0.001
+#: Chance of a notice from which a paragraph is compared with the templates, which then decide.
+LIKELY = 0.5
 
 #: Share of a template's word pairs that a confirmed notice holds.
 CONFIRMED = 0.7
@@ -138,7 +140,6 @@ class NoticeModel:
 
     weights: np.ndarray  # (2 * BUCKETS, families + 1)
     bias: np.ndarray
-    threshold: float
 
     def chances(self, paragraphs: Paragraphs) -> np.ndarray:
         sizes = paragraphs.joined(np.diff(paragraphs.first).astype(np.float32))
@@ -147,17 +148,24 @@ class NoticeModel:
         return odds / odds.sum(axis=1, keepdims=True)
 
     def notices(self, paragraphs: Paragraphs) -> list[tuple[int, str, float]]:
-        """(text, family, chance) of each paragraph that the classifier finds and a template confirms."""
+        """(text, family, chance of a notice) of each licence in what the classifier takes for notices.
+
+        Templates confirm the licences. As "BY-NC 4.0" holds most of "BY 4.0", some word pair that no
+        other family's templates have must be there too, and all of them if the family is not the likeliest.
+        """
         if not len(paragraphs.text):
             return []
         chances = self.chances(paragraphs)
-        best = chances[:, :-1].argmax(axis=1)
+        best, notice = chances[:, :-1].argmax(axis=1), 1 - chances[:, -1]
         found = []
-        for block in np.flatnonzero(chances[np.arange(len(best)), best] >= self.threshold):
+        for block in np.flatnonzero(notice >= LIKELY):
             pairs = paragraphs.pairs[paragraphs.stretch(block)]
-            family = FAMILIES[best[block]]
-            if any(np.isin(t, pairs).mean() >= CONFIRMED for t in _template_pairs()[family]):
-                found.append((int(paragraphs.text[block]), family, float(chances[block, best[block]])))
+            for k, family in enumerate(FAMILIES):
+                for template, own in zip(_template_pairs()[family], _own_pairs()[family]):
+                    held = np.isin(template, pairs)
+                    if held.mean() >= CONFIRMED and (held[own].any() if k == best[block] else held[own].all()):
+                        found.append((int(paragraphs.text[block]), family, float(notice[block])))
+                        break
         return found
 
 
@@ -168,14 +176,24 @@ def _template_pairs() -> dict[str, list[np.ndarray]]:
     return _PAIRS
 
 
+def _own_pairs() -> dict[str, list[np.ndarray]]:
+    """For each template, which of its pairs no other family's templates have."""
+    if not _OWN:
+        for family, templates in _template_pairs().items():
+            others = np.concatenate([t for f, ts in _template_pairs().items() if f != family for t in ts])
+            _OWN[family] = [~np.isin(t, others) for t in templates]
+    return _OWN
+
+
 _PAIRS: dict[str, list[np.ndarray]] = {}
+_OWN: dict[str, list[np.ndarray]] = {}
 
 
 def fit(others: list[str], seed: int = 5) -> NoticeModel:
     """A model trained on varied templates against ``others``, paragraphs of the corpus.
 
     Variants lose words and stand among words of the corpus. Corpus paragraphs that hold most of a
-    template are left out. Half of the others set the threshold: FALSE_ALARMS of them may pass.
+    template are left out.
     """
     rng = np.random.default_rng(seed)
     known = np.unique(np.concatenate([t for ts in _template_pairs().values() for t in ts]))
@@ -189,8 +207,7 @@ def fit(others: list[str], seed: int = 5) -> NoticeModel:
                 before, after = (rng.choice(filler, rng.integers(0, 12)).tolist() for _ in range(2))
                 texts.append(" ".join([*before, *words, *after] if rng.random() < 0.5 else words))
                 labels.append(label)
-    half = len(plain) // 2
-    texts += plain[:half] + OTHER_SENTENCES * 20
+    texts += plain + OTHER_SENTENCES * 20
     labels += [len(FAMILIES)] * (len(texts) - len(labels))
     label = np.array(labels)
 
@@ -212,11 +229,7 @@ def fit(others: list[str], seed: int = 5) -> NoticeModel:
             squares[rows] += (error * x) ** 2
             weights[rows] -= 0.3 * error * x / np.sqrt(squares[rows])
             bias -= 0.02 * error
-    model = NoticeModel(weights, bias, 0.5)
-    if plain[half:]:
-        highest = model.chances(Paragraphs.of(pa.array(plain[half:])))[:, :-1].max(axis=1)
-        return NoticeModel(weights, bias, max(0.5, float(np.quantile(highest, 1 - FALSE_ALARMS))))
-    return model
+    return NoticeModel(weights, bias)
 
 
 def train_notices(documents: DataFrame, rows: int = TRAINING_ROWS) -> NoticeModel:
