@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.llm.stored import stored
 from tillroll.sources.storage import new_run_dir
 from tillroll.sources.tables import read_table
 
@@ -68,12 +69,14 @@ def write_archives(pages: DataFrame, folder: str, least_revisit_bytes: int = 0,
         F.octet_length(html).cast("long").alias("bytes"),
         base32_sha1(html).alias("digest"),
     )
-    repeated = (
+    # Stored, so that Spark knows how few there are and leaves the pages where they are.
+    repeated = stored(
         found.where(F.col("bytes") >= least_revisit_bytes)
         .groupBy("digest")
         .agg(F.max("page_id").alias("original"), F.count("*").alias("count"))
         .where("count > 1 and original is not null")
-        .select("digest", "original")
+        .select("digest", "original"),
+        "repeated",
     )
     mean = found.select(F.avg("bytes")).first()[0] or 0
     records = found.join(repeated, "digest", "left")
