@@ -6,6 +6,7 @@ import pytest
 
 from tillroll.operators import cleaning
 from tillroll.plans import cleaning_jobs, history_jobs, quality_jobs
+from tillroll.sources import storage
 from tillroll.sources.rules import SHIPPED_RULES
 from tillroll.sources.storage import Layout, new_run_dir
 from tillroll.sources.suites import NOT_NULL, Check
@@ -51,7 +52,7 @@ def test_a_merge_stopped_while_replacing_months_is_finished(spark, monkeypatch):
         raise OSError("stopped")
 
     with monkeypatch.context() as m:
-        m.setattr(history_jobs, "_replace_months", stop)
+        m.setattr(storage, "replace_partitions", stop)
         with pytest.raises(OSError):
             history_jobs.merge_batches(spark, silver, layout, SHIPPED_RULES)
     history_jobs.merge_batches(spark, silver, layout, SHIPPED_RULES)

@@ -2,7 +2,7 @@
 
 Batches overlap: a line can be re-sent in a later batch. The history keeps one row per
 dedup key, the copy from the latest batch holding it. It is the same as cleaning
-every batch on its own and then upserting the batches in order, but computed as one
+every batch on its own and then merging the batches in order, but computed as one
 window: partitioned by the key, ordered by batch (latest first) and then by the
 within-batch survivor order. That is a single shuffle, with a per-key limit of one
 applied before and after it.
@@ -33,15 +33,6 @@ def history(lines: DataFrame, rules: CleaningRules = SHIPPED_RULES) -> DataFrame
     return latest_per_key(ok, rules)
 
 
-def upsert(current: DataFrame, incoming: DataFrame, rules: CleaningRules = SHIPPED_RULES) -> DataFrame:
-    """Apply ``incoming`` clean rows to ``current`` history rows: new keys are inserted,
-    existing keys replaced (keys compare NULL-safely)."""
-    newest = latest_per_key(incoming, rules)
-    cond = [current[k].eqNullSafe(newest[k]) for k in rules.dedup_keys]
-    kept = current.join(newest, cond, "left_anti")
-    return kept.unionByName(newest.select(*current.columns))
-
-
 def resent_lines(lines: DataFrame) -> DataFrame:
     """Raw lines (all eight text columns, NULL = NULL) delivered in more than one batch."""
     per_value = lines.groupBy(*RAW_COLUMNS).agg(

@@ -47,17 +47,22 @@ def violates(check: Check) -> Column:
     raise ValueError(f"{check.expectation_type} is not a row-level check")
 
 
-def evaluate(df: DataFrame, checks: list[Check], by: list[str] | None = None) -> DataFrame:
+def evaluate(
+    df: DataFrame, checks: list[Check], by: list[str] | None = None, groups: DataFrame | None = None
+) -> DataFrame:
     """Violation counts of every check, per group ``by`` (or over the whole table).
 
     Returns ``by..., position, expectation_type, column_name, unexpected, success``.
-    Every check is evaluated, whatever the outcome of the others.
+    Every check is evaluated, whatever the outcome of the others. ``groups`` lists groups
+    (distinct, non-NULL values of ``by``) that are reported even if they have no rows.
     """
     by = list(by or [])
     row_level = [c for c in checks if c.expectation_type not in (UNIQUE, ROW_COUNT)]
     aggs = [F.count(F.lit(1)).alias("_rows")]
     aggs += [F.count_if(violates(c)).alias(f"_v{c.position}") for c in row_level]
     main = df.groupBy(*by).agg(*aggs)
+    if groups is not None:
+        main = groups.join(main, by, "left").fillna(0)
 
     def entry(c: Check, unexpected: Column) -> Column:
         return F.struct(
@@ -80,7 +85,11 @@ def evaluate(df: DataFrame, checks: list[Check], by: list[str] | None = None) ->
         if c.expectation_type == UNIQUE:
             counts = df.groupBy(*by, F.col(c.column).alias("_value")).agg(F.count(F.lit(1)).alias("_n"))
             dup_rows = F.sum(F.when(F.col("_value").isNotNull() & (F.col("_n") > 1), F.col("_n")).otherwise(0))
-            parts.append(counts.groupBy(*by).agg(dup_rows.alias("_u")).select(*by, F.inline(F.array(entry(c, F.col("_u"))))))
+            repeated = counts.groupBy(*by).agg(dup_rows.alias("_u"))
+            if groups is not None:
+                repeated = groups.join(repeated, by, "left")
+            # A table without rows has no sum.
+            parts.append(repeated.select(*by, F.inline(F.array(entry(c, F.coalesce("_u", F.lit(0)))))))
     out = reduce(lambda a, b: a.unionByName(b), parts)
     return out.select(
         *by,

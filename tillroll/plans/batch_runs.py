@@ -1,29 +1,30 @@
 """End-to-end batch runs: land, clean, validate with the gate, publish.
 
 ``gated_batch_run`` runs one batch. ``backfill_batches`` runs every landed batch, each
-batch on its own, but as a handful of Spark jobs over all batches at once: every step
-is grouped or partitioned by the batch date, so batches never share rows and each
-batch's output lands in its own folder.
+batch on its own, but computes all of them at once: every step is grouped or partitioned
+by the batch date, so batches never share rows. Only the results are written batch by batch.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import cleaning, marts, quality
 from tillroll.plans import mart_jobs
-from tillroll.plans.cleaning_jobs import clean_and_store_batch
+from tillroll.plans.cleaning_jobs import clean_and_store_batch, read_silver, store_silver
 from tillroll.plans.common import lines_and_batch, one_batch, rules
-from tillroll.plans.quality_jobs import QualityGateFailed, gate, store_report, suite
+from tillroll.plans.quality_jobs import WRITES_AT_ONCE, QualityGateFailed, gate, store_report, store_reports, suite
 from tillroll.plans.runlog_jobs import STAGES
 from tillroll.sources.rules import CleaningRules
-from tillroll.sources.storage import DEFAULT_DATASET, Layout, new_run_dir, read_batch, write_batch
+from tillroll.sources.storage import Layout, move_new, new_run_dir, read_batch, replace_partitions, write_batch
 from tillroll.sources.suites import SILVER_SUITE, Check
-from tillroll.sources.tables import LANDED_SCHEMA, SILVER_SCHEMA, RAW_COLUMNS
+from tillroll.sources.tables import LANDED_SCHEMA, RAW_COLUMNS, SILVER_SCHEMA, invoice_lines
 
 STAGE_SCHEMA = "stage string, rows bigint, passed boolean"
 
@@ -83,8 +84,51 @@ def gated_batch_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame(stages, STAGE_SCHEMA)
 
 
-def _count_by_batch(df: DataFrame, batch: str, name: str) -> DataFrame:
-    return df.groupBy(F.col(batch).alias("ingest_date")).agg(F.count(F.lit(1)).alias(name))
+def _count_by_batch(df: DataFrame, name: str) -> DataFrame:
+    return df.groupBy("ingest_date").agg(F.count(F.lit(1)).alias(name))
+
+
+def _publish_batches(spark: SparkSession, silver: DataFrame, passed: list[dt.date], layout: Layout) -> dict[dt.date, int]:
+    """Publish the marts of the batches ``passed``; returns the rows of each batch's marts.
+
+    The marts of all batches are computed together into a staging folder, split as
+    :func:`~tillroll.plans.mart_jobs.store_marts` writes them. Each batch's share then moves to the
+    batch's own folders. Where an earlier run left marts, they are replaced batch by batch.
+    """
+    dates = spark.createDataFrame([(d,) for d in passed], "ingest_date date")  # one for each calendar day
+    passing = silver.join(F.broadcast(dates), "ingest_date", "left_semi")
+    frames = {
+        "daily_revenue": marts.daily_revenue(passing, ("ingest_date",)),
+        "top_products": marts.top_products(passing, ("ingest_date",)),
+        "country_performance": marts.country_performance(passing, ("ingest_date",)),
+        "customer_rfm": marts.customer_rfm(passing, None),
+    }
+    root = new_run_dir(spark, "staged_marts")
+    staged = {}
+    for mart, df in frames.items():
+        parts = ["ingest_date", "date"] if mart == "daily_revenue" else ["ingest_date"]
+        if mart == "customer_rfm":
+            df = df.repartitionByRange("ingest_date", "CustomerID")
+        else:
+            df = df.repartition("ingest_date").sortWithinPartitions("ingest_date", *marts.mart_order(mart))
+        df.write.partitionBy(*parts).parquet(f"{root}/{mart}")
+        staged[mart] = spark.read.schema(mart_jobs.MART_SCHEMAS[mart] + ", ingest_date date").parquet(f"{root}/{mart}")
+    counts = reduce(DataFrame.unionAll, [df.groupBy("ingest_date").count() for df in staged.values()])
+    rows = {d: 0 for d in passed} | {r[0]: r[1] for r in counts.groupBy("ingest_date").agg(F.sum("count")).collect()}
+
+    # Marts that an earlier run published are replaced, also by empty ones.
+    places = {f"{root}/{mart}/ingest_date={d}": (d, mart) for d in passed for mart in staged}
+    taken: dict[dt.date, list[str]] = {}
+    for source in move_new(spark, {source: layout.gold(*place) for source, place in places.items()}):
+        d, mart = places[source]
+        taken.setdefault(d, []).append(mart)
+
+    def replace(d: dt.date) -> None:
+        mart_jobs.store_marts({m: one_batch(staged[m], d).drop("ingest_date") for m in taken[d]}, d, layout)
+
+    with ThreadPoolExecutor(WRITES_AT_ONCE) as pool:
+        list(pool.map(replace, taken))
+    return rows
 
 
 def backfill(
@@ -92,80 +136,30 @@ def backfill(
 ) -> DataFrame:
     """Run the gated job for every batch in ``lines``, each batch independently.
 
-    Outputs, each partitioned by batch: landing and silver by ``ingest_date``, the
-    reports under ``quality_reports/<dataset>/ingest_date=<D>/``, and each mart under
-    ``gold/<dataset>/<mart>/ds=<D>/`` (daily revenue further split by day). Marts are
-    written only for batches whose suite passed. Returns one summary row per batch.
+    Every batch ends in the folders that :func:`run_batch` gives it, so single runs, the gate
+    and the readers of the marts go on from a backfill. A batch without clean rows passes with
+    empty marts; one whose suite fails keeps the marts it had. Returns one summary row per batch.
     """
-    from tillroll.plans.cleaning_jobs import read_silver, store_silver
-
-    dynamic = {"partitionOverwriteMode": "dynamic"}
-    # Land: one folder per batch.
-    lines.select(*RAW_COLUMNS, "ingest_date").write.mode("overwrite").options(**dynamic).partitionBy(
-        "ingest_date"
-    ).parquet(layout.layer("landing"))
-    landing = spark.read.schema(LANDED_SCHEMA).parquet(layout.layer("landing"))
-    # Clean: every batch deduplicated on its own.
+    replace_partitions(lines.select(*RAW_COLUMNS, "ingest_date"), layout.layer("landing"), "ingest_date", spread=("InvoiceNo",))
+    # Other batches may lie in the same layers: they are none of this run's business.
+    dates = [r["ingest_date"] for r in lines.select("ingest_date").distinct().collect()]
+    landing = spark.read.schema(LANDED_SCHEMA).parquet(layout.layer("landing")).where(F.col("ingest_date").isin(dates))
+    # Every batch is deduplicated on its own.
     store_silver(cleaning.clean(landing, rule_set), layout, landing)
-    silver = read_silver(spark, layout)
-    # Validate: the suite per batch, one report per batch.
-    results = quality.evaluate(silver, checks, by=["ingest_date"])
-    reports = quality.report(results, checks, DEFAULT_DATASET, "ingest_date")
-    report_root = layout.layer("quality_reports")
-    (
-        reports.select(quality.report_json(reports).alias("value"), F.col("ingest_date").cast("date").alias("ingest_date"))
-        .repartition("ingest_date")
-        .write.mode("overwrite")
-        .options(**dynamic)
-        .partitionBy("ingest_date")
-        .text(report_root)
-    )
-    verdicts = (
-        spark.read.text(report_root)
-        .select(F.from_json("value", "success boolean").alias("r"), "ingest_date")
-        .select(F.col("ingest_date").cast("date").alias("ingest_date"), F.col("r.success").alias("passed"))
-    )
-    # Publish: marts of passing batches only; the verdicts are one row per batch date.
-    passing = silver.join(F.broadcast(verdicts.where("passed").select("ingest_date")), "ingest_date", "left_semi")
-    per = ("ingest_date",)
-    mart_frames = {
-        "daily_revenue": (marts.daily_revenue(passing, per), "date"),
-        "top_products": (marts.top_products(passing, per), "StockCode"),
-        "country_performance": (marts.country_performance(passing, per), "Country"),
-        "customer_rfm": (marts.customer_rfm(passing, None), "CustomerID"),
-    }
-    mart_counts = []
-    for name, (df, key) in mart_frames.items():
-        out = df.withColumnRenamed("ingest_date", "ds")
-        parts = ["ds", "date"] if name == "daily_revenue" else ["ds"]
-        path = f"{layout.layer('gold')}/{name}"
-        # Ranges of batch and key: neighbouring batches share a task, a large one is spread over several.
-        out.repartitionByRange("ds", key).write.mode("overwrite").options(**dynamic).partitionBy(*parts).parquet(path)
-        mart_counts.append(_count_by_batch(spark.read.parquet(path), "ds", "_n"))
-    mart_rows = mart_counts[0]
-    for m in mart_counts[1:]:
-        mart_rows = mart_rows.unionByName(m)
-    mart_rows = mart_rows.groupBy("ingest_date").agg(F.sum("_n").alias("mart_rows"))
-    raw = _count_by_batch(landing, "ingest_date", "raw_rows")
-    clean = _count_by_batch(silver, "ingest_date", "clean_rows")
+    silver = read_silver(spark, layout).where(F.col("ingest_date").isin(dates))
+    passed = store_reports(spark, silver, landing, checks, layout)
+    published = _publish_batches(spark, silver, [d for d, ok in passed.items() if ok], layout)
+    outcome = [(d, ok, published.get(d, 0)) for d, ok in passed.items()]
     return (
-        raw.join(clean, "ingest_date", "left")
-        .join(verdicts, "ingest_date", "left")
-        .join(mart_rows, "ingest_date", "left")
-        .select(
-            "ingest_date",
-            F.col("raw_rows").cast("bigint"),
-            F.coalesce("clean_rows", F.lit(0)).cast("bigint").alias("clean_rows"),
-            F.coalesce("passed", F.lit(True)).alias("passed"),
-            F.when(F.coalesce("passed", F.lit(True)), F.coalesce("mart_rows", F.lit(0))).otherwise(0).cast("bigint").alias("mart_rows"),
-        )
+        _count_by_batch(landing, "raw_rows")
+        .join(_count_by_batch(silver, "clean_rows"), "ingest_date", "left")
+        .join(spark.createDataFrame(outcome, "ingest_date date, passed boolean, mart_rows bigint"), "ingest_date")
+        .select("ingest_date", "raw_rows", F.coalesce("clean_rows", F.lit(0)).alias("clean_rows"), "passed", "mart_rows")
     )
 
 
 def backfill_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the gated job for every landed batch; one summary row per batch."""
-    from tillroll.sources.tables import invoice_lines
-
     layout = Layout(new_run_dir(spark, "backfill_batches"))
     summary = backfill(
         spark, invoice_lines(spark, tables_dir), rules(spark, tables_dir), suite(spark, tables_dir, SILVER_SUITE), layout

@@ -11,7 +11,7 @@ from tillroll.operators import cleaning
 from tillroll.plans.common import lines_and_batch, one_batch, rules
 from tillroll.plans.sql_common import CLEAN_ALL_CTE, LATEST_BATCH, TYPED_LINES_CTE
 from tillroll.sources.rules import CleaningRules
-from tillroll.sources.storage import Layout, new_run_dir, read_batch
+from tillroll.sources.storage import Layout, new_run_dir, read_batch, replace_partitions
 from tillroll.sources.tables import SILVER_SCHEMA, invoice_lines
 
 
@@ -76,26 +76,10 @@ def store_silver(clean: DataFrame, layout: Layout, landed: DataFrame | None = No
     """Write silver partitioned by batch, replacing the batches of ``clean`` and of ``landed``.
 
     A landed batch of which no row is clean becomes empty; all other batches stay as they are.
-
-    Rows are range-partitioned on the batch and the (now unique) key first, so each
-    task writes files for a few neighbouring batches and a large batch is spread over
-    several tasks, instead of every task writing a small file for every batch.
     """
-    (
-        clean.repartitionByRange("ingest_date", "InvoiceNo", "StockCode", "InvoiceDate")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("ingest_date")
-        .parquet(layout.layer("silver"))
-    )
-    if landed is not None:
-        spark = clean.sparkSession
-        kept = read_silver(spark, layout).select("ingest_date").distinct()
-        stored = clean.select("ingest_date").distinct()
-        # Batch dates are one per calendar day: a bounded list for the driver.
-        for row in landed.select("ingest_date").distinct().intersect(kept).subtract(stored).collect():
-            empty = spark.createDataFrame([], SILVER_SCHEMA).drop("ingest_date")
-            empty.write.mode("overwrite").parquet(layout.silver(row["ingest_date"]))
+    # Batch dates are one per calendar day: a bounded list for the driver.
+    dates = [r["ingest_date"] for r in landed.select("ingest_date").distinct().collect()] if landed is not None else []
+    replace_partitions(clean, layout.layer("silver"), "ingest_date", dates, ("InvoiceNo", "StockCode", "InvoiceDate"))
 
 
 def read_silver(spark: SparkSession, layout: Layout) -> DataFrame:

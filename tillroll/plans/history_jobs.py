@@ -12,7 +12,7 @@ from tillroll.operators import cleaning, history as hist, marts, variants
 from tillroll.plans.common import rules
 from tillroll.plans.sql_common import AMOUNT, CLEAN_ALL_CTE, HISTORY_CTE, TYPED_LINES_CTE, money
 from tillroll.sources.rules import CleaningRules
-from tillroll.sources.storage import Layout, new_run_dir, read_if_present
+from tillroll.sources.storage import Layout, finish_rewriting, new_run_dir, read_if_present, rewrite_partitions
 from tillroll.sources.tables import SILVER_SCHEMA, invoice_lines
 
 HISTORY_SCHEMA = SILVER_SCHEMA + ", invoice_month string"
@@ -32,52 +32,59 @@ def merge_batches(
 
     The history is stored partitioned by invoice month. A line's key contains its
     invoice time, so a batch can only touch the months of its own lines: each run
-    rewrites just those months (read, upsert, stage, then replace the partitions),
-    never the whole history. After every run the last merged batch is recorded; a
-    restarted job continues with the next batch, and re-merging a batch is harmless.
+    rewrites just those months, never the whole history. After every run the last merged
+    batch is recorded; a restarted job continues with the next batch, and re-merging a
+    batch is harmless. Withdrawn batches stay out.
     """
-    hist_path = layout.layer("history")
     progress_path = layout.layer("history_progress")
-    staged_path = layout.layer("history_staged")
-
-    def staging(last: dt.date) -> str:
-        return f"{layout.layer('history_staging')}/run={last.isoformat()}"
-
-    month = month_label(utc_day("InvoiceDate"))
-    done, staged = _last_merged(spark, progress_path), _last_merged(spark, staged_path)
-    if staged is not None and (done is None or staged > done):
-        # The last run stopped while it replaced months: its staged copy is complete.
-        _replace_months(spark, staging(staged), hist_path)
-        _record(spark, staged, progress_path)
-        done = staged
+    finish_rewriting(spark, layout.layer("history"))
+    done = _last_merged(spark, progress_path)
     pending = silver.select("ingest_date").distinct()
     if done is not None:
         pending = pending.where(F.col("ingest_date") > F.lit(done))
     # Batch dates are one per calendar day: a bounded list for the driver to schedule.
     dates = sorted(r["ingest_date"] for r in pending.collect())
-    step = batches_per_run or max(len(dates), 1)
-    for i in range(0, len(dates), step):
-        run = dates[i : i + step]
-        incoming = silver.where(F.col("ingest_date").isin(run)).withColumn("invoice_month", month)
-        months = [r["invoice_month"] for r in incoming.select("invoice_month").distinct().collect()]
-        if months:
-            current = read_if_present(spark, hist_path, HISTORY_SCHEMA)
-            if current is None:
-                current = spark.createDataFrame([], HISTORY_SCHEMA)
-            current = current.where(F.col("invoice_month").isin(months))
-            merged = hist.upsert(current.select(*incoming.columns), incoming, rule_set)
-            merged.write.mode("overwrite").partitionBy("invoice_month").parquet(staging(run[-1]))
-            _record(spark, run[-1], staged_path)
-            _replace_months(spark, staging(run[-1]), hist_path)
+    withdrawn = withdrawn_batches(spark, layout)
+    kept = [d for d in dates if d not in withdrawn]
+    step = batches_per_run or max(len(kept), 1)
+    for i in range(0, len(kept), step):
+        run = kept[i : i + step]
+        merge_into_history(spark, silver.where(F.col("ingest_date").isin(run)), layout, rule_set)
         _record(spark, run[-1], progress_path)
 
 
-def _replace_months(spark: SparkSession, staging: str, hist_path: str) -> None:
-    """Put the staged months in the place of the stored ones; each is spread over several tasks."""
-    staged = spark.read.schema(HISTORY_SCHEMA).parquet(staging)
-    staged.repartitionByRange("invoice_month", "InvoiceNo", "StockCode", "InvoiceDate").write.mode("overwrite").option(
-        "partitionOverwriteMode", "dynamic"
-    ).partitionBy("invoice_month").parquet(hist_path)
+def merge_into_history(spark: SparkSession, incoming: DataFrame, layout: Layout, rule_set: CleaningRules) -> list[str]:
+    """Merge clean rows of any batches into the stored history; returns the months they touch.
+
+    Per key, the row of the latest batch stays, so batches may arrive late, again or in
+    any order with the same outcome.
+    """
+    incoming = incoming.withColumn("invoice_month", month_label(utc_day("InvoiceDate")))
+    months = sorted(r["invoice_month"] for r in incoming.select("invoice_month").distinct().collect())
+    if months:
+        finish_rewriting(spark, layout.layer("history"))
+        current = stored_months(spark, layout, months)
+        replace_months(hist.latest_per_key(current.unionByName(incoming), rule_set), months, layout)
+    return months
+
+
+def stored_months(spark: SparkSession, layout: Layout, months: list[str] | None = None) -> DataFrame:
+    """The stored history (of some months) with ``invoice_month``; empty if there is none yet."""
+    stored = read_if_present(spark, layout.layer("history"), HISTORY_SCHEMA)
+    if stored is None:
+        return spark.createDataFrame([], HISTORY_SCHEMA)
+    return stored if months is None else stored.where(F.col("invoice_month").isin(months))
+
+
+def replace_months(rows: DataFrame, months: list[str], layout: Layout) -> None:
+    """Put ``rows``, computed from the stored history, in the place of its ``months``."""
+    rewrite_partitions(rows, layout.layer("history"), "invoice_month", months, ("InvoiceNo", "StockCode", "InvoiceDate"))
+
+
+def withdrawn_batches(spark: SparkSession, layout: Layout) -> set[dt.date]:
+    """Batches that were taken back and must not be merged again."""
+    record = read_if_present(spark, layout.layer("withdrawn_batches"), "batch date")
+    return {r["batch"] for r in record.collect()} if record is not None else set()
 
 
 def _record(spark: SparkSession, batch: dt.date, path: str) -> None:
@@ -91,8 +98,7 @@ def _last_merged(spark: SparkSession, progress_path: str) -> dt.date | None:
 
 
 def read_history(spark: SparkSession, layout: Layout) -> DataFrame:
-    df = spark.read.schema(SILVER_SCHEMA + ", invoice_month string").parquet(layout.layer("history"))
-    return df.select(*cleaning.SILVER_COLUMNS)
+    return stored_months(spark, layout).select(*cleaning.SILVER_COLUMNS)
 
 
 def merge_silver_history(spark: SparkSession, tables_dir: str) -> DataFrame:

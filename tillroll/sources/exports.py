@@ -98,6 +98,17 @@ def parse_export(export: DataFrame) -> DataFrame:
     )
 
 
+def _fault(tokens: Column) -> Column:
+    """Why a line with these raw fields is not one clean record; NULL if it is."""
+    unclosed = F.exists(tokens, _is_unclosed)
+    return F.when(unclosed, "unclosed_quote").when(F.size(tokens) != len(RAW_COLUMNS), "field_count")
+
+
+def well_formed(export: DataFrame) -> DataFrame:
+    """The export without the lines that :func:`malformed` names."""
+    return export.where(_fault(raw_fields(F.col("line"))).isNull() | ~is_data_line(F.col("line")))
+
+
 def malformed(export: DataFrame) -> DataFrame:
     """Data lines that are not one clean eight-field record, with the reason.
 
@@ -105,9 +116,8 @@ def malformed(export: DataFrame) -> DataFrame:
     when the line does not have exactly eight fields.
     """
     tokens = export.where(is_data_line(F.col("line"))).withColumn("_t", raw_fields(F.col("line")))
-    unclosed = F.exists("_t", _is_unclosed)
     n = F.size("_t")
-    reason = F.when(unclosed, F.lit("unclosed_quote")).when(n != len(RAW_COLUMNS), F.lit("field_count"))
+    reason = _fault(F.col("_t"))
     return tokens.select(
         "file_name",
         "line_no",

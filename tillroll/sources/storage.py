@@ -17,14 +17,19 @@ empty table rather than failing schema inference.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
 import tempfile
 import uuid
+from collections.abc import Iterable
 from dataclasses import dataclass
+from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 DEFAULT_DATASET = "online_retail"
 
@@ -83,6 +88,18 @@ class Layout:
         return os.path.join(self.layer("gold"), f"ds={_iso(d)}", mart)
 
 
+def observed(write: Observation, metric: str, if_empty: Any) -> Any:
+    """A metric observed on a finished write.
+
+    Where Spark proves before it runs that there are no rows, it measures nothing and
+    has no row of metrics to convert.
+    """
+    try:
+        return write.get[metric]
+    except Py4JJavaError:
+        return if_empty
+
+
 def write_batch(df: DataFrame, path: str, count_rows: bool = True) -> int | None:
     """Replace the folder ``path`` with the rows of ``df``; return the number written.
 
@@ -93,7 +110,7 @@ def write_batch(df: DataFrame, path: str, count_rows: bool = True) -> int | None
         return None
     obs = Observation()
     df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
-    return int(obs.get["rows"])
+    return int(observed(obs, "rows", 0))
 
 
 def write_partitioned(df: DataFrame, path: str, column: str) -> int:
@@ -106,7 +123,80 @@ def write_partitioned(df: DataFrame, path: str, column: str) -> int:
         .partitionBy(column)
         .parquet(path)
     )
-    return int(obs.get["rows"])
+    return int(observed(obs, "rows", 0))
+
+
+def replace_partitions(
+    df: DataFrame, path: str, column: str, values: Iterable[object] = (), spread: tuple[str, ...] = ()
+) -> None:
+    """Replace the folders ``path/<column>=<value>/`` of all values in ``df``; others stay as they are.
+
+    Those ``values`` of which ``df`` has no rows become empty if they were stored. Ranges of ``column`` and ``spread``
+    share the work: neighbouring small folders have one task, a large one has several.
+    """
+    written = Observation()
+    (
+        df.observe(written, F.collect_set(column).alias("values"))
+        .repartitionByRange(column, *spread)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(column)
+        .parquet(path)
+    )
+    emptied = sorted({str(v) for v in values} - {str(v) for v in observed(written, "values", ())})
+    stored = read_if_present(df.sparkSession, path, df.schema) if emptied else None
+    if stored is not None:
+        none = df.sparkSession.createDataFrame([], df.drop(column).schema)
+        for row in stored.where(F.col(column).cast("string").isin(emptied)).select(column).distinct().collect():
+            none.write.mode("overwrite").parquet(os.path.join(path, f"{column}={row[0]}"))
+
+
+def move_new(spark: SparkSession, staged: dict[str, str]) -> list[str]:
+    """Move folders that this run has staged (keys) to their final paths (values), if nothing lies there yet.
+
+    Returns the keys that were not moved because their place is taken. A move within one file
+    system costs no copy, so thousands of small folders can be published at once.
+    """
+    jvm = spark.sparkContext._jvm
+    taken = []
+    for source, target in staged.items():
+        source_path, target_path = jvm.org.apache.hadoop.fs.Path(source), jvm.org.apache.hadoop.fs.Path(target)
+        fs = target_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if fs.exists(target_path):
+            taken.append(source)
+        elif fs.exists(source_path):
+            fs.mkdirs(target_path.getParent())
+            if not fs.rename(source_path, target_path):
+                raise OSError(f"cannot move {source} to {target}")
+    return taken
+
+
+REWRITE_SCHEMA = "staging string, schema string, column string, values array<string>, spread array<string>"
+
+
+def rewrite_partitions(
+    df: DataFrame, path: str, column: str, values: Iterable[object], spread: tuple[str, ...] = ()
+) -> None:
+    """:func:`replace_partitions` for rows that are computed from ``path`` itself.
+
+    They are staged and recorded first. If the run stops while it replaces folders,
+    :func:`finish_rewriting` completes the work from the staged copy.
+    """
+    spark = df.sparkSession
+    staging = f"{path}_staging/{uuid.uuid4().hex}"
+    df.write.parquet(staging)
+    record = (staging, df.schema.json(), column, [str(v) for v in values], list(spread))
+    spark.createDataFrame([record], REWRITE_SCHEMA).coalesce(1).write.mode("overwrite").parquet(f"{path}_rewrite")
+    finish_rewriting(spark, path)
+
+
+def finish_rewriting(spark: SparkSession, path: str) -> None:
+    """Complete a rewrite of ``path`` that was stopped; does nothing otherwise."""
+    records = read_if_present(spark, f"{path}_rewrite", REWRITE_SCHEMA)
+    for r in records.collect() if records is not None else []:
+        staged = spark.read.schema(StructType.fromJson(json.loads(r["schema"]))).parquet(r["staging"])
+        replace_partitions(staged, path, r["column"], r["values"], tuple(r["spread"]))
+        spark.createDataFrame([], REWRITE_SCHEMA).write.mode("overwrite").parquet(f"{path}_rewrite")
 
 
 def write_single_file(df: DataFrame, path: str, order: list[Column]) -> int:
@@ -122,10 +212,10 @@ def write_single_file(df: DataFrame, path: str, order: list[Column]) -> int:
         .write.mode("overwrite")
         .parquet(path)
     )
-    return int(obs.get["rows"])
+    return int(observed(obs, "rows", 0))
 
 
-def read_if_present(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
+def read_if_present(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame | None:
     """The table stored at ``path``, or None if there is none yet; any other error is raised."""
     try:
         return spark.read.schema(schema).parquet(path)
@@ -136,5 +226,6 @@ def read_if_present(spark: SparkSession, path: str, schema: str) -> DataFrame |
 
 
 def read_batch(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read one batch folder with a declared schema."""
-    return spark.read.schema(schema).parquet(path)
+    """Read one batch folder with a declared schema; a batch without a folder has no rows."""
+    stored = read_if_present(spark, path, schema)
+    return stored if stored is not None else spark.createDataFrame([], schema)
