@@ -105,3 +105,32 @@ def test_quality_learns_a_plain_rule(spark):
     machine = quality.train_quality(made, made.selectExpr("doc_id", "int(doc_id % 2) as quality").where("doc_id < 60"))
     scores = {r[0]: r[1] for r in made.select("doc_id", quality.quality_score(made, machine)).collect()}
     assert all((scores[k] >= 0.7) == (k % 2 == 1) for k in range(60, 80))
+
+
+def mixed(spark, sizes, seed, preference=None):
+    """Each source's words taken over its target, and the rows of a mix of made-up documents."""
+    rows = [(k, "w " * n, source) for k, (source, n) in enumerate(sizes)]
+    made = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(3)
+    found = mixing.mix_sources(made, preference=preference, seed=seed).collect()
+    taken = {}
+    for r in found:
+        taken[r["source"]] = taken.get(r["source"], 0) + r["size"] * r["copies"] / r["target"]
+    return taken, found
+
+
+def test_one_long_document_does_not_spoil_the_mix(spark):
+    sizes = [("a", 30_000), *[("a", 700)] * 100, *[("b", 500 + k) for k in range(60)], *[("c", 90)] * 400]
+    for seed in range(10):
+        taken, found = mixed(spark, sizes, seed)
+        assert all(abs(part - 1) < 0.02 for part in taken.values()), taken
+        assert max(r["copies"] for r in found) <= 2
+
+
+def test_preferred_documents_are_taken_more_often(spark):
+    from pyspark.sql import functions as F
+
+    liked = F.when(F.col("doc_id") % 2 == 0, 1.5).otherwise(0.5)
+    copies = [0, 0]
+    for r in mixed(spark, [("a", 50)] * 600, 1, liked)[1]:
+        copies[r["doc_id"] % 2] += r["copies"]
+    assert copies[0] > 1.5 * copies[1]

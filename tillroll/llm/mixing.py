@@ -18,6 +18,9 @@ MOST_COPIES = 2
 #: sample ends has to be ordered.
 RANK_CLASSES = 4096
 
+#: Documents above this part of their source's target are settled one by one before the others.
+LONG_PART = 0.01
+
 #: Single documents added at the end of a source's sample, each the largest that still fits.
 TOP_UPS = 3
 
@@ -74,7 +77,9 @@ def mix_sources(
     relative to the source's mean (all equal if not given). The whole part is certain; the rest
     is the chance of one copy more. Pareto order sampling draws these: documents are ranked by
     their random odds over their inclusion odds, and the first are taken up to the source's
-    missing words; a few documents that still fit then close the gap. Draws are hashes of the
+    missing words. Documents above a hundredth of the target are settled before the others, each by
+    its own draw as long as it fits, so that the others can still meet the target; a few documents
+    that still fit then close the gap. Draws are hashes of the
     rows, so reruns agree; rows equal in all columns are taken or left together. NULL sources
     are a source of their own; rows without words are taken zero times. Input columns named
     like the new ones are replaced.
@@ -121,17 +126,19 @@ def _drawn(
     )
 
     ranked = _ranked(slim, targets).where("size > 0")
+    is_long = F.col("size") > F.col("target") * LONG_PART
     certain = ranked.groupBy("source").agg(F.sum(F.col("size") * F.col("_whole")).alias("certain"))
     missing = targets.join(certain.withColumnRenamed("source", "_s"), F.col("source").eqNullSafe(F.col("_s")), "left").select(
         "source", (F.col("target") - F.coalesce("certain", F.lit(0))).alias("missing")
     )
-    cuts = _cuts(ranked.where(F.col("_whole") < MOST_COPIES), missing)
+    open_rows = ranked.where(F.col("_whole") < MOST_COPIES)
+    cuts = _cuts(open_rows.where(~is_long), _settled(open_rows.where(is_long), open_rows, missing))
 
     chosen = _ranked(rows, targets).join(
         cuts.withColumnRenamed("source", "_s"), F.col("source").eqNullSafe(F.col("_s")), "left"
     )
     more = (F.col("_whole") < MOST_COPIES) & (
-        (F.col("_rank") <= F.col("cut")) | F.array_contains("extra", F.col("_rank"))
+        (~is_long & (F.col("_rank") <= F.col("cut"))) | F.array_contains("extra", F.col("_rank"))
     )
     return chosen.select(
         "row",
@@ -163,8 +170,41 @@ def _ranked(rows: DataFrame, targets: DataFrame) -> DataFrame:
     )
 
 
+def _settled(long: DataFrame, ranked: DataFrame, missing: DataFrame) -> DataFrame:
+    """``missing (source, missing)`` after the long documents: what they leave, and the ``extra`` ranks taken.
+
+    The longest come first. Each follows its own draw, unless it no longer fits or the documents
+    behind it could not fill the rest; then the choice that ends nearer to the target is made.
+    A source has a few hundred at most, as each holds a part of its target.
+    """
+    items = long.groupBy("source", "_rank").agg(F.sum("size").alias("size"))
+    lists = items.groupBy(F.col("source").alias("_s")).agg(
+        F.sort_array(F.collect_list(F.struct("size", "_rank")), asc=False).alias("items")
+    )
+    totals = ranked.groupBy(F.col("source").alias("_t")).agg(F.sum("size").cast("double").alias("others"))
+
+    def state(left: Column, others: Column, extra: Column) -> Column:
+        return F.named_struct(F.lit("left"), left, F.lit("others"), others, F.lit("extra"), extra)
+
+    def settle(at: Column, item: Column) -> Column:
+        behind, over = at["others"] - item["size"], item["size"] - at["left"]
+        # A rank below one half means that the draw is below the inclusion chance.
+        take = F.when(over <= 0, (item["_rank"] < 0.5) | (at["left"] > behind)).otherwise(at["left"] - behind > over)
+        return F.when(take, state(at["left"] - item["size"], behind, F.concat(at["extra"], F.array(item["_rank"])))).otherwise(
+            state(at["left"], behind, at["extra"])
+        )
+
+    nothing = F.array().cast("array<double>")
+    start = state(F.col("missing").cast("double"), F.coalesce("others", F.lit(0.0)), nothing)
+    joined = missing.join(lists, F.col("source").eqNullSafe(F.col("_s")), "left").join(
+        totals, F.col("source").eqNullSafe(F.col("_t")), "left"
+    )
+    end = F.when(F.col("items").isNull(), start).otherwise(F.aggregate("items", start, settle))
+    return joined.select("source", end.alias("end")).select("source", F.col("end.left").alias("missing"), F.col("end.extra").alias("extra"))
+
+
 def _cuts(ranked: DataFrame, missing: DataFrame) -> DataFrame:
-    """Per source, the last rank taken (``cut``) and the ranks that fill what is left (``extra``).
+    """Per source, the last rank taken (``cut``) and all ranks taken beside those (``extra``).
 
     Sizes are summed per rank class first, so that only the class in which the missing words
     run out is put in order.
@@ -180,7 +220,7 @@ def _cuts(ranked: DataFrame, missing: DataFrame) -> DataFrame:
             .agg(F.max("_class").alias("full"), F.max("upto").alias("taken")),
             F.col("source").eqNullSafe(F.col("_s")),
             "left",
-        ).select("source", "missing", F.coalesce("full", F.lit(-1)).alias("full"), F.coalesce("taken", F.lit(0)).alias("taken")),
+        ).select("source", "missing", "extra", F.coalesce("full", F.lit(-1)).alias("full"), F.coalesce("taken", F.lit(0)).alias("taken")),
         "classes",
     )
     # The next class that has documents holds the end of the sample.
@@ -197,7 +237,7 @@ def _cuts(ranked: DataFrame, missing: DataFrame) -> DataFrame:
         "source",
         F.coalesce("cut", (F.col("full") + 1) / F.lit(float(RANK_CLASSES)) - F.lit(2.0**-53)).alias("cut"),
         (F.col("missing") - F.coalesce("upto", "taken")).alias("left"),
-        F.array().cast("array<double>").alias("extra"),
+        "extra",
     )
     for _ in range(TOP_UPS):
         cuts = stored(cuts, "cuts")
@@ -225,9 +265,14 @@ def _with(rows: DataFrame, of_source: DataFrame) -> DataFrame:
     return rows.join(of_source.withColumnRenamed("source", "_s"), F.col("source").eqNullSafe(F.col("_s"))).drop("_s")
 
 
+def longer_first(text: Column) -> Column:
+    """A preference for connected text: from 1,000 characters on, a quarter more copies are expected."""
+    return F.when(F.length(text) >= 1000, 1.25).otherwise(1.0)
+
+
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words the training mix takes of each document, repeats counted."""
     documents = read_table(spark, tables_dir, "documents").select("doc_id", "source", "text")
-    return mix_sources(documents).select(
+    return mix_sources(documents, preference=longer_first(F.col("text"))).select(
         "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken")
     )
