@@ -28,10 +28,9 @@ OWN_TOKENS = 3072
 OFFSETS = (-3, -2, -1, 1, 2, 3)
 SIZE = 16
 
-#: Share of all words of the corpus that each round of training predicts, and words in a step.
-TRAINED_SHARE = 0.25
+#: Rounds of training, each of which predicts other words, and words in a step.
 ROUNDS = 2
-STEP_WORDS = 2048
+STEP_WORDS = 4096
 
 #: Numbers of the network that travel in one row when the tasks' networks are averaged.
 CHUNK = 4096
@@ -128,24 +127,27 @@ class Network:
 
     def log_chances(self, around: np.ndarray, token: np.ndarray, slopes: Network | None = None) -> np.ndarray:
         """The log-probability of each token given those around it; adds to ``slopes`` if given."""
+        # Sorted by class, so that the members of each class are one stretch.
+        order = np.argsort((token // CLASSES).astype(np.uint8), kind="stable")
+        around, (group, member) = around[order], np.divmod(token[order], CLASSES)
+        cuts = np.searchsorted(group, np.arange(CLASSES + 1))
+        stretches = [(g, slice(cuts[g], cuts[g + 1])) for g in np.flatnonzero(np.diff(cuts))]
         h = self.hidden(around)
-        group, member = token // CLASSES, token % CLASSES
-        found, error = _log_softmax(h @ self.classes + self.class_bias, group)
-        above = error @ self.classes.T if slopes else None
-        if slopes:
-            slopes.classes[:] += h.T @ error
-            slopes.class_bias[:] += error.sum(axis=0)
-        order = np.argsort(group, kind="stable")
-        cuts = np.searchsorted(group[order], np.arange(CLASSES + 1))
-        for g in np.flatnonzero(np.diff(cuts)):
-            rows = order[cuts[g] : cuts[g + 1]]
-            inside, error = _log_softmax(h[rows] @ self.words[g] + self.word_bias[g], member[rows])
-            found[rows] += inside
-            if slopes:
-                above[rows] += error @ self.words[g].T
-                slopes.words[g] += h[rows].T @ error
-                slopes.word_bias[g] += error.sum(axis=0)
+        by_class, class_error = _log_softmax(h @ self.classes + self.class_bias, group, slopes is not None)
+        logits = self.word_bias[group]
+        for g, rows in stretches:
+            logits[rows] += h[rows] @ self.words[g]
+        in_class, word_error = _log_softmax(logits, member, slopes is not None)
+        found = np.empty_like(by_class)
+        found[order] = by_class + in_class
         if slopes:
+            above = class_error @ self.classes.T
+            slopes.classes[:] += h.T @ class_error
+            slopes.class_bias[:] += class_error.sum(axis=0)
+            for g, rows in stretches:
+                above[rows] += word_error[rows] @ self.words[g].T
+                slopes.words[g] += h[rows].T @ word_error[rows]
+                slopes.word_bias[g] += word_error[rows].sum(axis=0)
             above *= 1 - h * h
             slopes.shift[:] += above.sum(axis=0)
             for k in range(len(OFFSETS)):
@@ -155,31 +157,34 @@ class Network:
         return found
 
 
-def _log_softmax(logits: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Log-probability of the right column in each row, and the slope of its loss."""
-    logits = logits - logits.max(axis=1, keepdims=True)
-    odds = np.exp(logits)
-    total = odds.sum(axis=1, keepdims=True)
+def _log_softmax(logits: np.ndarray, right: np.ndarray, with_slope: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Log-probability of the right column in each row, and the slope of its loss; overwrites ``logits``."""
     rows = np.arange(len(right))
-    found = logits[rows, right] - np.log(total[:, 0])
-    odds /= total
-    odds[rows, right] -= 1
-    return found, odds
+    logits -= logits.max(axis=1, keepdims=True)
+    found = logits[rows, right]
+    np.exp(logits, out=logits)
+    total = logits.sum(axis=1)
+    found -= np.log(total)
+    if with_slope:
+        logits *= (1 / total)[:, None]
+        logits[rows, right] -= 1
+    return found, logits
 
 
 def _neighbours(words: Words, token: np.ndarray, at: np.ndarray) -> np.ndarray:
     """The tokens around the words ``at``; beyond the ends of a text there is padding."""
     text = words.text_of_word()[at]
-    around = np.full((len(at), len(OFFSETS)), TOKENS)
+    first, last = words.first[text], words.first[text + 1]
+    around = np.empty((len(at), len(OFFSETS)), dtype=np.int64)
     for k, offset in enumerate(OFFSETS):
         place = at + offset
-        inside = (place >= words.first[text]) & (place < words.first[text + 1])
-        around[inside, k] = token[place[inside]]
+        inside = place >= first if offset < 0 else place < last
+        around[:, k] = np.where(inside, token.take(place, mode="clip"), TOKENS)
     return around
 
 
 def train_network(documents: DataFrame, vocabulary: Vocabulary) -> Network:
-    """A network trained on a quarter of all words in each round.
+    """A network trained on all words, each in one of the rounds.
 
     Every task goes on training the last round's network on its own texts; then the networks are
     averaged by the words they have seen. What is sent is one network for each task.
@@ -195,7 +200,8 @@ def train_network(documents: DataFrame, vocabulary: Vocabulary) -> Network:
                 for _, piece in slices(batch["text"]):
                     words = split_words(piece)
                     token = vocabulary.encode(words.hashes())
-                    drawn = rng.permutation(len(token))[: int(np.ceil(len(token) * TRAINED_SHARE))]
+                    # A word's round depends on its place alone, so that every word has its turn.
+                    drawn = rng.permutation(np.arange(turn, len(token), ROUNDS))
                     for at in np.array_split(drawn, -(-len(drawn) // STEP_WORDS)) if len(drawn) else []:
                         slopes = Network(np.zeros_like(start))
                         own.log_chances(_neighbours(words, token, at), token[at], slopes)
