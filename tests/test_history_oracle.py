@@ -1,5 +1,7 @@
 """History-based reports agree with DuckDB statements of the same definitions."""
 
+import shutil
+
 import pytest
 
 from tillroll.plans import analytics_jobs as a, history_jobs as h
@@ -14,6 +16,8 @@ CASES = [
     (h.batch_day_coverage, h.BATCH_DAY_COVERAGE_SQL),
     (h.batch_profile, h.BATCH_PROFILE_SQL),
     (h.country_variants, h.COUNTRY_VARIANTS_SQL),
+    (a.conformed_history, a.CONFORMED_HISTORY_SQL),
+    (a.sales_under_valid_names, a.SALES_UNDER_VALID_NAMES_SQL),
     (a.monthly_country_rollup, a.MONTHLY_COUNTRY_ROLLUP_SQL),
     (a.monthly_net_revenue, a.MONTHLY_NET_REVENUE_SQL),
     (a.invoice_totals, a.INVOICE_TOTALS_SQL),
@@ -32,3 +36,22 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_duckdb(spark, odd, job, sql):
     assert_same(job(spark, odd), duck(odd), sql, rel=1e-9)
+
+
+def plan_of(df, capsys):
+    df.explain("extended")
+    return capsys.readouterr().out
+
+
+def test_reports_read_the_stored_history_until_a_file_changes(spark, odd, tmp_path, capsys):
+    for table in ("invoice_lines", "cleaning_rules"):
+        shutil.copy(f"{odd}/{table}.parquet", tmp_path / f"{table}.parquet")
+    tables = str(tmp_path)
+    first = a.top_n_products(spark, tables)
+    assert "invoice_lines" not in plan_of(first, capsys)
+    days = h.history(spark, tables).inputFiles()
+    assert h.history(spark, tables).inputFiles() == days
+    fewer = spark.read.parquet(f"{odd}/invoice_lines.parquet").where("InvoiceNo is null or StockCode <> '10001'").limit(500)
+    (tmp_path / "invoice_lines.parquet").unlink()
+    fewer.write.parquet(f"{tables}/invoice_lines.parquet")
+    assert 0 < h.history(spark, tables).count() <= 500

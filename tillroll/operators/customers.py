@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.calendar import month_label, utc_day
-from tillroll.functions.money import line_amount, to_money
+from tillroll.functions.money import line_amount, money_sum, to_money
 from tillroll.operators.ranking import rank_by_value
 
 
@@ -28,7 +28,7 @@ def rfm(history: DataFrame, snapshot_date: dt.date, keep_exact: bool = False) ->
     per_customer = history.groupBy("CustomerID").agg(
         F.max("InvoiceDate").alias("_last_ts"),
         F.count_distinct("InvoiceNo").alias("frequency_orders"),
-        F.sum(line_amount()).alias("_spend"),
+        money_sum(line_amount()).alias("_spend"),
     )
     last_day = utc_day("_last_ts")
     cols = [
@@ -164,7 +164,7 @@ def purchase_intervals(history: DataFrame) -> DataFrame:
 def new_vs_returning_daily(history: DataFrame) -> DataFrame:
     """Per day: first-time and returning customers and the revenue of each group."""
     per_day = _known(history).groupBy("CustomerID", utc_day("InvoiceDate").alias("date")).agg(
-        F.sum(line_amount()).alias("_rev")
+        money_sum(line_amount()).alias("_rev")
     )
     first = per_day.groupBy("CustomerID").agg(F.min("date").alias("_first"))
     joined = per_day.join(first, "CustomerID")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.calendar import utc_day
-from tillroll.functions.money import line_amount, to_money
+from tillroll.functions.money import line_amount, money_sum, to_money
 from tillroll.operators import cleaning
 from tillroll.sources.rules import SHIPPED_RULES, CleaningRules
 from tillroll.sources.tables import RAW_COLUMNS
@@ -60,7 +60,7 @@ def batch_day_coverage(silver: DataFrame) -> DataFrame:
     """Which invoice days each clean batch contributes lines and revenue to."""
     return silver.groupBy("ingest_date", utc_day("InvoiceDate").alias("invoice_day")).agg(
         F.count(F.lit(1)).alias("lines"),
-        to_money(F.sum(line_amount())).alias("revenue"),
+        to_money(money_sum(line_amount())).alias("revenue"),
     )
 
 

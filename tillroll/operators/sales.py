@@ -7,27 +7,29 @@ windows run over one row per calendar day (bounded by the time span, not the dat
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.calendar import iso_weekday, month_label, utc_day, utc_hour
-from tillroll.functions.money import AMOUNT_TYPE, line_amount, to_money
+from tillroll.functions.money import AMOUNT_TYPE, line_amount, money_sum, to_money
 from tillroll.functions.text import description_key
 from tillroll.operators import marts
 
 
 def _sales(history: DataFrame) -> DataFrame:
-    """History lines with their amount, negative amounts excluded."""
-    return marts.with_amount(history).where(F.col("_amount") >= 0)
+    """History lines with their amount, negative amounts excluded; an amount too large to hold is NULL."""
+    return marts.with_amount(marts.exclude_negative_amounts(history))
 
 
 def monthly_country_rollup(history: DataFrame) -> DataFrame:
     """Revenue, invoices and customers per (month, country), per month and in total."""
     lines = _sales(history).withColumn("month", month_label(utc_day("InvoiceDate")))
     # One row per invoice and customer first: the rollup copies every row it is given several times.
-    invoices = lines.groupBy("month", "Country", "InvoiceNo", "CustomerID").agg(F.sum("_amount").alias("_amount"))
+    invoices = lines.groupBy("month", "Country", "InvoiceNo", "CustomerID").agg(money_sum(F.col("_amount")).alias("_amount"))
     rolled = invoices.rollup("month", "Country").agg(
-        to_money(F.sum("_amount")).alias("revenue"),
+        to_money(money_sum(F.col("_amount"))).alias("revenue"),
         F.count_distinct("InvoiceNo").alias("orders"),
         F.count_distinct("CustomerID").alias("customers"),
         F.grouping_id().alias("_gid"),
@@ -40,14 +42,14 @@ def country_month_pivot(history: DataFrame, year: int = 2023) -> DataFrame:
     """One row per country: revenue of each month of ``year`` as m01..m12, and the total."""
     day = utc_day("InvoiceDate")
     lines = _sales(history).where(F.year(day) == year).withColumn("_m", F.month(day))
-    per_month = lines.groupBy("Country", "_m").agg(F.sum("_amount").alias("_rev"))
+    per_month = lines.groupBy("Country", "_m").agg(money_sum(F.col("_amount")).alias("_rev"))
     months = [to_money(F.max(F.when(F.col("_m") == m, F.col("_rev")))).alias(f"m{m:02d}") for m in range(1, 13)]
-    return per_month.groupBy("Country").agg(*months, to_money(F.sum("_rev")).alias("total"))
+    return per_month.groupBy("Country").agg(*months, to_money(money_sum(F.col("_rev"))).alias("total"))
 
 
 def _product_totals(history: DataFrame, by: list[str]) -> DataFrame:
     return _sales(history).groupBy(*by).agg(
-        F.sum("_amount").alias("_rev"),
+        money_sum(F.col("_amount")).alias("_rev"),
         F.sum("Quantity").cast("bigint").alias("qty"),
         F.count_distinct("CustomerID").alias("customers"),
     )
@@ -56,7 +58,7 @@ def _product_totals(history: DataFrame, by: list[str]) -> DataFrame:
 def top_products_per_country(history: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` products with the highest revenue in each country."""
     totals = _sales(history).groupBy("Country", "StockCode").agg(
-        F.sum("_amount").alias("_rev"), F.sum("Quantity").cast("bigint").alias("qty")
+        money_sum(F.col("_amount")).alias("_rev"), F.sum("Quantity").cast("bigint").alias("qty")
     )
     w = Window.partitionBy("Country").orderBy(F.col("_rev").desc(), F.col("StockCode").asc())
     ranked = totals.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
@@ -65,8 +67,9 @@ def top_products_per_country(history: DataFrame, n: int = 10) -> DataFrame:
 
 def top_n_products(history: DataFrame, n: int = 20) -> DataFrame:
     """The ``n`` best-selling products by revenue with their share of all revenue."""
-    totals = _product_totals(history, ["StockCode"])
-    grand = _sales(history).select(F.sum("_amount")).scalar()
+    # The window runs over one row for each product of the catalogue.
+    everything = F.sum("_rev").over(Window.partitionBy())
+    totals = _product_totals(history, ["StockCode"]).withColumn("_grand", everything)
     top = totals.orderBy(F.col("_rev").desc(), F.col("StockCode").asc()).limit(n)
     w = Window.orderBy(F.col("_rev").desc(), F.col("StockCode").asc())
     # The window runs over the n rows left after the top-n limit.
@@ -76,7 +79,7 @@ def top_n_products(history: DataFrame, n: int = 20) -> DataFrame:
         to_money(F.col("_rev")).alias("revenue"),
         "qty",
         "customers",
-        (F.col("_rev").cast("double") / grand.cast("double")).alias("share"),
+        (F.col("_rev").cast("double") / F.col("_grand").cast("double")).alias("share"),
     )
 
 
@@ -88,7 +91,7 @@ def invoice_totals(history: DataFrame) -> DataFrame:
         F.min("InvoiceDate").alias("invoice_time"),
         F.count(F.lit(1)).alias("lines"),
         F.sum("Quantity").cast("bigint").alias("units"),
-        to_money(F.sum("_amount")).alias("value"),
+        to_money(money_sum(F.col("_amount"))).alias("value"),
     )
 
 
@@ -109,7 +112,7 @@ def weekday_hour_profile(history: DataFrame) -> DataFrame:
     ).agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_distinct("InvoiceNo").alias("invoices"),
-        to_money(F.sum("_amount")).alias("revenue"),
+        to_money(money_sum(F.col("_amount"))).alias("revenue"),
     )
 
 
@@ -122,7 +125,7 @@ def product_lifecycle(history: DataFrame) -> DataFrame:
         F.count_distinct("_day").alias("active_days"),
         F.count(F.lit(1)).alias("lines"),
         F.sum("Quantity").cast("bigint").alias("units"),
-        to_money(F.sum("_amount")).alias("revenue"),
+        to_money(money_sum(F.col("_amount"))).alias("revenue"),
         F.count_distinct("Description").alias("descriptions"),
     )
 
@@ -237,6 +240,25 @@ def product_dimension(history: DataFrame) -> DataFrame:
     )
 
 
+def under_valid_names(history: DataFrame, dimension: DataFrame) -> DataFrame:
+    """``history`` with the product name that was valid on each sale's day, and its version.
+
+    ``dimension`` is a :func:`product_dimension`. Sales are matched by code, and only the versions of
+    that code are compared with the day; as versions don't overlap, no sale is repeated. A sale
+    before its code's first version, or of a code without one, has no name.
+    """
+    versions = dimension.select(
+        F.col("StockCode").alias("_code"),
+        F.col("description").alias("valid_name"),
+        F.col("version").alias("name_version"),
+        "valid_from",
+        F.coalesce("valid_to", F.lit(dt.date.max)).alias("_until"),
+    )
+    day = utc_day("InvoiceDate")
+    valid = (F.col("StockCode") == F.col("_code")) & (day >= F.col("valid_from")) & (day <= F.col("_until"))
+    return history.join(versions, valid, "left").select(*history.columns, "valid_name", "name_version")
+
+
 def batch_returns(typed_raw: DataFrame) -> DataFrame:
     """Return lines: cancellation invoices with a negative quantity and a valid price,
     each distinct raw line once across all batches."""

@@ -61,3 +61,21 @@ def customer_id_variants(lines: DataFrame) -> DataFrame:
         _most_common("CustomerID").alias("main_spelling"),
     )
     return per_key.where(F.col("spellings") >= 2)
+
+
+def product_names(lines: DataFrame) -> DataFrame:
+    """Each product code with the raw description on most of its lines, ``product_name``."""
+    counts = lines.where(F.col("StockCode").isNotNull() & F.col("Description").isNotNull()).groupBy("StockCode", "Description")
+    return counts.agg(F.count(F.lit(1)).alias("n")).groupBy("StockCode").agg(_most_common("Description").alias("product_name"))
+
+
+def conform(history: DataFrame, lines: DataFrame) -> DataFrame:
+    """``history`` with one agreed ``country_name``, ``customer_key`` and ``product_name`` for all spellings.
+
+    The names are those most common among the landed ``lines``. The lookup tables have one row for
+    each spelling of a country and each product code, so they stay small while the history grows,
+    and Spark sends them to the rows; should one be large, it splits keys that hold many rows.
+    """
+    countries = country_variants(lines).select("Country", F.col("canonical").alias("country_name"))
+    named = history.join(countries, "Country", "left").join(product_names(lines), "StockCode", "left")
+    return named.select(*history.columns, "country_name", customer_key("CustomerID").alias("customer_key"), "product_name")

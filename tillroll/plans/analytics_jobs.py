@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import approx, cleaning, customers, marts, sales
+from tillroll.operators import approx, cleaning, customers, marts, sales, variants
 from tillroll.operators.cleaning import RAW_COLUMNS, _typed_exprs
 from tillroll.plans.history_jobs import HISTORY_SNAPSHOT, history
 from tillroll.plans.sql_common import AMOUNT, HISTORY_CTE, TYPED_LINES_CTE, money
@@ -111,6 +111,17 @@ def product_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sales.product_dimension(history(spark, tables_dir))
 
 
+def conformed_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The history with one agreed country, customer number and product name per line."""
+    return variants.conform(history(spark, tables_dir), invoice_lines(spark, tables_dir))
+
+
+def sales_under_valid_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every sale with the product name that was valid on its day."""
+    lines = history(spark, tables_dir)
+    return sales.under_valid_names(lines, sales.product_dimension(lines))
+
+
 def returns_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Returns (cancellation lines, each distinct raw line once) against units sold."""
     returns = sales.batch_returns(_typed_with_raw(spark, tables_dir)).dropDuplicates(["raw_" + c for c in RAW_COLUMNS])
@@ -150,6 +161,30 @@ def sampled_country_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # DuckDB statements of the same results (the tables registered as views).
 _H = f"WITH {HISTORY_CTE.strip()}"
+
+CONFORMED_HISTORY_SQL = f"""{_H}, c AS (
+  SELECT Country, count(*) AS n,
+         lower(regexp_replace(regexp_replace(Country, '^\\s+|\\s+$', '', 'g'), '\\s+', ' ', 'g')) AS k
+  FROM invoice_lines WHERE Country IS NOT NULL GROUP BY 1),
+countries AS (SELECT Country, first(Country ORDER BY n DESC, Country) OVER (PARTITION BY k) AS country_name FROM c),
+products AS (
+  SELECT StockCode, first(Description ORDER BY n DESC, Description) AS product_name
+  FROM (SELECT StockCode, Description, count(*) AS n FROM invoice_lines WHERE Description IS NOT NULL GROUP BY 1, 2) GROUP BY 1)
+SELECT h.*, country_name,
+       regexp_replace(regexp_replace(CustomerID, '^\\s+|\\s+$', '', 'g'), '\\.0+$', '') AS customer_key, product_name
+FROM history h LEFT JOIN countries USING (Country) LEFT JOIN products USING (StockCode)"""
+
+SALES_UNDER_VALID_NAMES_SQL = f"""{_H}, days AS (
+  SELECT StockCode, CAST(InvoiceDate AS DATE) AS day,
+         upper(regexp_replace(regexp_replace(Description, '^\\s+|\\s+$', '', 'g'), '\\s+', ' ', 'g')) AS name, count(*) AS n
+  FROM history WHERE Description IS NOT NULL GROUP BY 1, 2, 3),
+named AS (SELECT StockCode, day, first(name ORDER BY n DESC, name) AS name FROM days GROUP BY 1, 2),
+starts AS (SELECT * FROM (SELECT *, lag(name) OVER (PARTITION BY StockCode ORDER BY day) AS before FROM named)
+  WHERE before IS NULL OR before <> name),
+versions AS (SELECT StockCode, day, name, CAST(row_number() OVER (PARTITION BY StockCode ORDER BY day) AS INTEGER) AS version FROM starts)
+SELECT h.*, v.name AS valid_name, v.version AS name_version
+FROM history h ASOF LEFT JOIN versions v ON h.StockCode = v.StockCode AND CAST(h.InvoiceDate AS DATE) >= v.day"""
+
 _SALES = f"(SELECT *, {AMOUNT} AS amt FROM history WHERE {AMOUNT} >= 0)"
 
 MONTHLY_COUNTRY_ROLLUP_SQL = f"""{_H}

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import zlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,15 @@ from tillroll.operators import cleaning, history as hist, marts, variants
 from tillroll.plans.common import rules
 from tillroll.plans.sql_common import AMOUNT, CLEAN_ALL_CTE, HISTORY_CTE, TYPED_LINES_CTE, money
 from tillroll.sources.rules import CleaningRules
-from tillroll.sources.storage import Layout, finish_rewriting, new_run_dir, read_if_present, rewrite_partitions
+from tillroll.sources.storage import (
+    Layout,
+    finish_rewriting,
+    new_run_dir,
+    read_if_present,
+    replace_partitions,
+    rewrite_partitions,
+    shared_root,
+)
 from tillroll.sources.tables import SILVER_SCHEMA, invoice_lines
 
 HISTORY_SCHEMA = SILVER_SCHEMA + ", invoice_month string"
@@ -21,8 +30,28 @@ HISTORY_SNAPSHOT = dt.date(2024, 1, 1)
 
 
 def history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The deduplicated history of clean lines over every batch (lazy)."""
-    return hist.history(invoice_lines(spark, tables_dir), rules(spark, tables_dir))
+    """The deduplicated history of clean lines over every batch.
+
+    It is computed once and kept in the shared folder, so reports read typed columns of a stored
+    table instead of parsing and sorting all landed text. When a file of ``invoice_lines`` or a
+    cleaning rule changes, a new copy is made.
+    """
+    lines, rule_set = invoice_lines(spark, tables_dir), rules(spark, tables_dir)
+    files = lines.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    count, state = files.agg(F.count("*"), F.bit_xor(F.xxhash64(*files.columns))).first()
+    key = f"{count}-{state or 0:x}-{zlib.crc32(repr(rule_set).encode()):x}"
+    record = f"{shared_root(spark)}/tillroll-history/{key}"
+    known = read_if_present(spark, record, "path string")
+    row = known.first() if known is not None else None
+    if row is None:
+        path = f"{new_run_dir(spark, 'history')}/history"
+        found = hist.history(lines, rule_set).withColumn("invoice_month", month_label(utc_day("InvoiceDate")))
+        replace_partitions(found, path, "invoice_month", spread=("InvoiceNo", "StockCode"))
+        # The copy counts only from here on, so a stopped run leaves none that is incomplete.
+        spark.createDataFrame([(path,)], "path string").coalesce(1).write.mode("overwrite").parquet(record)
+    else:
+        path = row["path"]
+    return spark.read.schema(HISTORY_SCHEMA).parquet(path).select(*cleaning.SILVER_COLUMNS)
 
 
 def merge_batches(
