@@ -2,10 +2,12 @@
 
 import datetime as dt
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tillroll.operators.forecast import smoothed
+from tillroll.operators.lifetime import fit_purchases
 from tillroll.operators.recommend import recommend_products
 from tillroll.plans import history_jobs, model_jobs
 
@@ -58,3 +60,41 @@ def test_a_steady_series_is_continued(spark):
     made = spark.sql("select array(3d, 3d, 3d, 3d, 3d, 3d) as steady, array(2d) as short")
     row = made.select(smoothed(F.col("steady")).alias("a"), smoothed(F.col("short")).alias("b")).first()
     assert row["a"]["level"] == pytest.approx(3) and row["a"]["trend"] == pytest.approx(0) and row["b"]["level"] == 2
+
+
+def test_lifetime_value_beats_last_quarters_spend(spark, sf01, sales):
+    found = model_jobs.customer_lifetime_value(spark, sf01).toPandas().set_index("CustomerID")
+    known = sales[sales.CustomerID.notna()]
+    start = model_jobs.LAST_QUARTER
+    spent = lambda a, b: known[(known.day >= str(a)) & (known.day < str(b))].groupby("CustomerID").total_price.sum()
+    before = spent(start - dt.timedelta(91), start).reindex(found.index).fillna(0)
+    actual = spent(start, start + dt.timedelta(91)).reindex(found.index).fillna(0)
+    assert set(found.index) == set(known[known.day < str(start)].CustomerID)
+    assert (found.actual_spend - actual).abs().max() < 0.02 and found.alive.between(0, 1).all()
+    assert (found.expected_spend - actual).abs().sum() < (before - actual).abs().sum()
+
+
+def test_purchase_model_finds_its_own_numbers():
+    """Customers are made up by the model's own rules."""
+    rng = np.random.default_rng(3)
+    cases, later = [], 0
+    for buy, leave in zip(rng.beta(1.5, 4, 20_000), rng.beta(1, 15, 20_000)):
+        stays = min(int(rng.geometric(leave)) - 1, 40)
+        bought = np.flatnonzero(rng.random(stays) < buy) + 1
+        later += (bought > 30).sum()
+        bought = bought[bought <= 30]
+        cases.append((len(bought), bought.max(initial=0), 30))
+    cases, counts = np.unique(cases, axis=0, return_counts=True)
+    model = fit_purchases(cases, counts.astype(float), 10)
+    assert counts @ model.expected(*cases.T, 10) == pytest.approx(later, rel=0.03)
+    everything = np.array([(0, 0, 1), (1, 1, 1)])
+    assert model.chances(*everything.T)[0].sum() == pytest.approx(1)
+
+
+def test_churn_chances_hold_in_later_months(spark, sf01):
+    found = model_jobs.churn_model(spark, sf01).toPandas()
+    churned, rest = found[found.churned == 1].churn_chance, found[found.churned == 0].churn_chance
+    above = (churned.to_numpy()[:, None] > rest.to_numpy()).mean()
+    share = found.churned.mean()
+    error = ((found.churn_chance - found.churned) ** 2).mean()
+    assert above > 0.7 and error < share * (1 - share)

@@ -4,7 +4,9 @@ import datetime as dt
 
 from tillroll.operators import sales
 from tillroll.plans import landing_jobs
+from tillroll.sources import exports
 from tillroll.sources.storage import Layout, new_run_dir
+from tillroll.sources.tables import LANDED_SCHEMA
 
 
 def test_versions_of_a_product_follow_each_other(spark):
@@ -36,3 +38,15 @@ def test_csv_files_keep_every_value_and_replace_their_own_batch(spark, tmp_path)
     first = ("007", "A", 'a "big", red\r\nmug\\', " 2 ", None, None, "CRÈME", None, dt.date(2023, 3, 1))
     second = ("1", "B", None, None, None, None, None, None, dt.date(2023, 3, 2))
     assert sorted(map(tuple, landed.collect()), key=str) == [first, first, second]
+
+
+def test_inferred_types_leave_text_unchanged(spark, tmp_path):
+    rows = [("1", "A", " mug ", "2", "3/1/2023 9:30", "2.50", "17", "France"), ("2", "B", 'a "b", c\\', "-3", "n/a", "4", None, " ")]
+    lines = spark.createDataFrame([(*r, dt.date(2023, 3, 1)) for r in rows], LANDED_SCHEMA)
+    exports.write_csv_files(lines, str(tmp_path / "csv"))
+    found = exports.read_csv_files(spark, str(tmp_path / "csv"), infer_types=True)
+    assert sorted(map(tuple, found.collect())) == [
+        (1, "A", " mug ", 2, "3/1/2023 9:30", 2.5, 17, "France", dt.date(2023, 3, 1)),
+        (2, "B", 'a "b", c\\', -3, "n/a", 4.0, None, " ", dt.date(2023, 3, 1)),
+    ]
+    assert sorted(exports.read_csv_files(spark, str(tmp_path / "csv")).collect()) == sorted(lines.collect())

@@ -33,16 +33,28 @@ _CLOSED = r'^"((?:[^"]|"")*+)"([\s\S]*)$'
 LANDED_EXPORT_COLUMNS = ["file_name", "line_no", *RAW_COLUMNS, "ingest_date"]
 
 
-def read_csv_files(spark: SparkSession, folder: str) -> DataFrame:
+CSV = {"header": True, "quote": '"', "escape": '"'}
+
+
+def read_csv_files(spark: SparkSession, folder: str, infer_types: bool = False) -> DataFrame:
     """The records of all CSV files under ``folder/ingest_date=<D>/``, every value as text.
 
     Each file starts with a header. Quoted fields keep commas, doubled quotes and line breaks;
-    spaces and backslashes stay as they are, and an empty field is NULL.
+    spaces and backslashes stay as they are, and an empty field is NULL. With ``infer_types``,
+    columns whose values all allow it are numbers or times instead; text stays as it is.
     """
-    files = spark.read.schema(LANDED_SCHEMA).csv(
-        folder, header=True, quote='"', escape='"', multiLine=True, lineSep="\n", encoding="UTF-8"
+    reader = spark.read.option("inferSchema", True) if infer_types else spark.read.schema(LANDED_SCHEMA)
+    files = reader.csv(folder, multiLine=True, lineSep="\n", encoding="UTF-8", **CSV)
+    kinds = dict(files.dtypes)
+    known = [F.nullif(F.col(c), F.lit("")).alias(c) if kinds[c] == "string" else F.col(c) for c in RAW_COLUMNS]
+    return files.select(*known, F.col("ingest_date").cast("date").alias("ingest_date"))
+
+
+def write_csv_files(lines: DataFrame, folder: str) -> None:
+    """Write landed lines as CSV files under ``folder/ingest_date=<D>/``, every value unchanged."""
+    lines.select(*RAW_COLUMNS, "ingest_date").write.mode("overwrite").partitionBy("ingest_date").csv(
+        folder, nullValue="", emptyValue="", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, **CSV
     )
-    return files.select(*[F.nullif(F.col(c), F.lit("")).alias(c) for c in RAW_COLUMNS], "ingest_date")
 
 
 def strip_cr(line: Column) -> Column:
