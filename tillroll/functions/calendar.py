@@ -17,6 +17,12 @@ def utc_day(ts: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(_col(ts)) / _DAY_SECONDS).cast("int"))
 
 
+def from_utc_clock(ts: Column | str) -> Column:
+    """The timestamp of a date and time without zone that are in UTC."""
+    # The cast takes them for times of the session's zone.
+    return F.from_utc_timestamp(_col(ts).cast("timestamp"), F.current_timezone())
+
+
 def utc_hour(ts: Column | str) -> Column:
     """Hour of day (0-23) of a timestamp in UTC."""
     return F.pmod(F.floor(F.unix_seconds(_col(ts)) / 3600), F.lit(24)).cast("int")

@@ -11,13 +11,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions.calendar import from_utc_clock
 from tillroll.plans.common import rules
 from tillroll.plans.quality_jobs import suite
 from tillroll.sources.storage import new_run_dir
 from tillroll.sources.suites import SILVER_SUITE
-from tillroll.sources.tables import export_text, invoice_lines
+from tillroll.sources.tables import export_text, invoice_lines, read_table
 from tillroll.streaming.exports_stream import land_exports_stream, read_landed
 from tillroll.streaming.silver_stream import OUTPUTS, SilverStream, land_in_order
+from tillroll.streaming.visits import VisitStream
 
 
 def _waves(df: DataFrame) -> tuple[list, list]:
@@ -72,3 +74,17 @@ def stream_land_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
         arrivals.write.mode("append").partitionBy("ingest_date").parquet(incoming)
         land_exports_stream(spark, incoming, landing, checkpoint)
     return read_landed(spark, landing)
+
+
+def stream_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visits of all users: the events arrive in two waves, in no order, with a restart in between."""
+    root = new_run_dir(spark, "visits_stream")
+    events = read_table(spark, tables_dir, "events")
+    if dict(events.dtypes)["ts"] == "timestamp_ntz":
+        events = events.withColumn("ts", from_utc_clock("ts"))
+    job = VisitStream(spark, root)
+    for wave in range(2):
+        arrivals = events.where(F.pmod(F.xxhash64("event_id"), F.lit(2)) == wave)
+        arrivals.write.mode("append").parquet(f"{root}/incoming")
+        job.run(f"{root}/incoming", events.schema)
+    return job.visits()
