@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators import approx, cleaning, customers, marts, sales, variants
 from tillroll.operators.cleaning import RAW_COLUMNS, _typed_exprs
-from tillroll.plans.history_jobs import HISTORY_SNAPSHOT, history
+from tillroll.plans.history_jobs import HISTORY_SNAPSHOT, RESTATED_DAILY_REVENUE_SQL, history
 from tillroll.plans.sql_common import AMOUNT, HISTORY_CTE, TYPED_LINES_CTE, money
 from tillroll.sources.storage import shared_root
 from tillroll.sources.tables import invoice_lines
@@ -292,3 +292,68 @@ kinds AS (SELECT strftime(InvoiceDate, '%Y-%m') AS month, UnitPrice, {AMOUNT} AS
 SELECT month, {", ".join(f"{money(f'coalesce(sum(amount) FILTER (WHERE kind = {chr(39)}{k}{chr(39)}), 0)')} AS {k}" for k in ("sales", "cancellations", "discounts", "bad_debt"))},
        {money("sum(amount)")} AS net_revenue
 FROM kinds WHERE UnitPrice >= 0 OR kind = 'bad_debt' GROUP BY 1"""
+
+BASKET_SIZE_DISTRIBUTION_SQL = f"""WITH invoices AS ({INVOICE_TOTALS_SQL})
+SELECT lines, count(*) AS invoices, avg(value) AS avg_value, avg(units) AS avg_units FROM invoices GROUP BY 1"""
+
+COHORT_RETENTION_SQL = f"""{_H}, k AS (
+  SELECT DISTINCT CustomerID, CAST(date_trunc('month', InvoiceDate) AS DATE) AS m FROM history WHERE CustomerID IS NOT NULL),
+f AS (SELECT CustomerID, min(m) AS c FROM k GROUP BY 1), s AS (SELECT c, count(*) AS cohort_size FROM f GROUP BY 1)
+SELECT strftime(c, '%Y-%m') AS cohort_month, CAST(date_diff('month', c, m) AS INTEGER) AS month_offset, count(*) AS customers,
+       cohort_size, count(*) / cohort_size AS retention
+FROM k JOIN f USING (CustomerID) JOIN s USING (c) GROUP BY c, m, cohort_size"""
+
+_MONTHS = ", ".join(
+    f"CAST(round(sum(amt) FILTER (WHERE month(InvoiceDate) = {m}), 2) AS DOUBLE) AS m{m:02d}" for m in range(1, 13)
+)
+COUNTRY_MONTH_PIVOT_SQL = f"""{_H}
+SELECT Country, {_MONTHS}, {money("sum(amt)")} AS total FROM {_SALES} WHERE year(InvoiceDate) = 2023 GROUP BY 1"""
+
+PRICE_CHANGES_SQL = f"""{_H}, n AS (
+  SELECT StockCode, CAST(InvoiceDate AS DATE) AS date, UnitPrice, count(*) AS n FROM history GROUP BY 1, 2, 3),
+d AS (SELECT StockCode, date, first(UnitPrice ORDER BY n DESC, UnitPrice) AS price FROM n GROUP BY 1, 2),
+p AS (SELECT *, lag(price) OVER w AS old_price, lag(date) OVER w AS before FROM d WINDOW w AS (PARTITION BY StockCode ORDER BY date))
+SELECT StockCode, date, old_price, price AS new_price, CAST(date - before AS INTEGER) AS days_since FROM p WHERE old_price <> price"""
+
+REVENUE_MOVING_AVERAGE_SQL = f"""WITH r AS ({RESTATED_DAILY_REVENUE_SQL}),
+x AS (SELECT date, revenue, CAST(revenue AS DECIMAL(38, 2)) AS v FROM r)
+SELECT date, revenue,
+       CAST(sum(v) OVER (ORDER BY date RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW) AS DOUBLE) AS revenue_7d,
+       CAST(sum(v) OVER (ORDER BY date RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW) AS DOUBLE) / 7 AS avg_7d,
+       CAST(sum(v) OVER (ORDER BY date) AS DOUBLE) AS cumulative_revenue
+FROM x"""
+
+DAILY_REVENUE_ANOMALIES_SQL = f"""WITH r AS ({RESTATED_DAILY_REVENUE_SQL}),
+x AS (SELECT date, revenue, count(*) OVER w AS n, avg(revenue) OVER w AS mean_28, stddev_pop(revenue) OVER w AS std_28
+  FROM r WINDOW w AS (ORDER BY date ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING))
+SELECT date, revenue, mean_28, std_28, (revenue - mean_28) / nullif(std_28, 0) AS z,
+       coalesce(abs((revenue - mean_28) / nullif(std_28, 0)) > 3, false) AS anomaly
+FROM x WHERE n = 28"""
+
+_RAW = ", ".join(f"raw_{c}" for c in RAW_COLUMNS)
+RETURNS_BY_PRODUCT_SQL = f"""{_H}, r AS (
+  SELECT DISTINCT {_RAW}, StockCode, Quantity, UnitPrice FROM typed
+  WHERE InvoiceNo LIKE 'C%' AND StockCode IS NOT NULL AND InvoiceDate IS NOT NULL AND Quantity < 0 AND UnitPrice >= 0),
+s AS (SELECT StockCode, CAST(sum(Quantity) AS BIGINT) AS sold FROM history GROUP BY 1)
+SELECT StockCode, CAST(-sum(Quantity) AS BIGINT) AS returned_units,
+       {money("sum(CAST(abs(Quantity) * UnitPrice AS DECIMAL(38, 6)))")} AS returned_value, count(*) AS return_lines,
+       coalesce(any_value(sold), 0) AS sold_units, -sum(Quantity) / nullif(coalesce(any_value(sold), 0), 0) AS return_rate
+FROM r LEFT JOIN s USING (StockCode) GROUP BY 1"""
+
+MATCH_CANCELLATIONS_SQL = f"""{_H}, c AS (
+  SELECT DISTINCT InvoiceNo, StockCode, InvoiceDate, CustomerID, Quantity, UnitPrice FROM typed
+  WHERE InvoiceNo LIKE 'C%' AND StockCode IS NOT NULL AND CustomerID IS NOT NULL AND InvoiceDate IS NOT NULL
+    AND Quantity < 0 AND UnitPrice IS NOT NULL),
+m AS (SELECT c.*, h.InvoiceNo AS sale_invoice, h.InvoiceDate AS sale_time, h.Quantity AS sale_qty, row_number() OVER (
+    PARTITION BY c.InvoiceNo, c.StockCode, c.InvoiceDate, c.CustomerID, c.Quantity, c.UnitPrice
+    ORDER BY h.InvoiceDate DESC NULLS LAST, h.InvoiceNo DESC, h.Quantity DESC, h.UnitPrice DESC) AS rn
+  FROM c LEFT JOIN history h ON h.CustomerID = c.CustomerID AND h.StockCode = c.StockCode AND h.InvoiceDate <= c.InvoiceDate)
+SELECT InvoiceNo AS cancel_invoice, StockCode, CustomerID, InvoiceDate AS cancel_time, Quantity AS cancel_qty,
+       UnitPrice AS cancel_price, sale_invoice, sale_time, sale_qty FROM m WHERE rn = 1"""
+
+RFM_SEGMENTS_SQL = f"""WITH s AS ({RFM_SCORES_SQL})
+SELECT CASE WHEN r_score >= 4 AND f_score >= 4 THEN 'champions' WHEN f_score >= 4 THEN 'loyal'
+            WHEN r_score >= 4 AND f_score <= 2 THEN 'new' WHEN r_score <= 2 AND f_score >= 3 THEN 'at_risk'
+            WHEN r_score <= 2 THEN 'lost' ELSE 'regular' END AS segment,
+       count(*) AS customers, {money("sum(CAST(monetary_value AS DECIMAL(38, 6)))")} AS revenue, avg(recency_days) AS avg_recency_days
+FROM s GROUP BY 1"""

@@ -228,3 +228,15 @@ COUNTRY_VARIANTS_SQL = """WITH c AS (SELECT Country, count(*) AS rows,
 SELECT Country, country_key,
        first(Country ORDER BY rows DESC, Country ASC) OVER (PARTITION BY country_key) AS canonical, rows
 FROM c"""
+
+DESCRIPTION_VARIANTS_SQL = """WITH n AS (
+  SELECT StockCode, Description, count(*) AS n FROM invoice_lines WHERE StockCode IS NOT NULL AND Description IS NOT NULL GROUP BY 1, 2)
+SELECT StockCode, count(*) AS variants,
+       count(DISTINCT upper(regexp_replace(regexp_replace(Description, '^\\s+|\\s+$', '', 'g'), '\\s+', ' ', 'g'))) AS normalized_variants,
+       first(Description ORDER BY n DESC, Description) AS top_description, CAST(sum(n) AS BIGINT) AS rows
+FROM n GROUP BY 1 HAVING count(*) >= 2"""
+
+CUSTOMER_ID_VARIANTS_SQL = """WITH n AS (SELECT CustomerID, count(*) AS n FROM invoice_lines WHERE CustomerID IS NOT NULL GROUP BY 1)
+SELECT regexp_replace(regexp_replace(CustomerID, '^\\s+|\\s+$', '', 'g'), '\\.0+$', '') AS customer_key, count(*) AS spellings,
+       CAST(sum(n) AS BIGINT) AS rows, first(CustomerID ORDER BY n DESC, CustomerID) AS main_spelling
+FROM n GROUP BY 1 HAVING count(*) >= 2"""
