@@ -150,6 +150,8 @@ def test_all_licences_of_a_notice_are_named():
     notices = {
         "Licensed under the Apache License, Version 2.0 or the MIT License": {"Apache-2.0", "MIT"},
         "Licensed under CC BY-NC 4.0.": {"CC-BY-NC"},
+        "This code is not licensed under the MIT License.": set(),
+        "It isn't released under the Apache License, Version 2.0, but licensed under the MIT License.": {"MIT"},
         "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": {"CC-BY-SA"},
         "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser "
         "General Public License as published by the Free Software Foundation": {"LGPL"},

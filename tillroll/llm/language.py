@@ -156,7 +156,10 @@ def train_language(documents: DataFrame, rows: int = TRAINING_ROWS, words: int =
     """
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     known = documents.where("lang is not null and text is not null and doc_id is not null")
-    chosen = known.select("lang", "doc_id").withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= rows)
+    # The first by hash lie among the lowest hashes: only a few times as many as wanted are ranked.
+    sizes = known.groupBy("lang").agg((4 * rows / F.count("*")).alias("_part"))
+    low = known.select("lang", "doc_id").join(sizes, "lang").where(F.xxhash64("doc_id") / 2.0**64 + 0.5 <= F.col("_part"))
+    chosen = low.select("lang", "doc_id", F.row_number().over(order).alias("_rank")).where(F.col("_rank") <= rows)
 
     @F.arrow_udf("array<binary>")
     def drawn(texts: pa.Array) -> pa.Array:

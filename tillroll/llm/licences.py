@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -86,6 +87,9 @@ LIKELY = 0.5
 #: Share of a template's word pairs that a confirmed notice holds.
 CONFIRMED = 0.7
 
+#: Words before a named licence in which a negation denies it.
+BEFORE = 3
+
 #: Signs separate words, so "BY-NC" is two.
 PLAIN = LOWER.copy()
 PLAIN[[b for b in range(128) if not chr(b).isalnum() and not GAP[b]]] = 0x20
@@ -152,6 +156,7 @@ class NoticeModel:
 
         Templates confirm the licences. As "BY-NC 4.0" holds most of "BY 4.0", some word pair that no
         other family's templates have must be there too, and all of them if the family is not the likeliest.
+        A licence that is only denied ("not licensed under ...") is none.
         """
         if not len(paragraphs.text):
             return []
@@ -159,16 +164,37 @@ class NoticeModel:
         best, notice = chances[:, :-1].argmax(axis=1), 1 - chances[:, -1]
         found = []
         for block in np.flatnonzero(notice >= LIKELY):
-            pairs = paragraphs.pairs[paragraphs.stretch(block)]
+            stretch = paragraphs.stretch(block)
+            pairs, words = paragraphs.pairs[stretch], paragraphs.words[stretch]
             for k, family in enumerate(FAMILIES):
                 for template, own in zip(_template_pairs()[family], _own_pairs()[family]):
                     held = np.isin(template, pairs)
-                    if held.mean() >= CONFIRMED and (held[own].any() if k == best[block] else held[own].all()):
+                    if held.mean() >= CONFIRMED and (
+                        held[own].any() if k == best[block] else held[own].all()
+                    ) and not _denied(words, pairs, template, template[own]):
                         found.append((int(paragraphs.text[block]), family, float(notice[block])))
                         break
         return found
 
 
+def _denied(words: np.ndarray, pairs: np.ndarray, template: np.ndarray, own: np.ndarray) -> bool:
+    """Whether a negation stands right before each passage of ``words`` that names the licence.
+
+    A passage is a run of the template's word pairs; it names the licence if it has one of its ``own``.
+    """
+    inside = np.isin(pairs, template)
+    run = np.cumsum(inside & ~np.append(False, inside[:-1]))
+    starts = np.flatnonzero(np.diff(run, prepend=0))
+    naming = np.unique(run[inside & np.isin(pairs, own)])
+    no = np.isin(words, _negations())
+    return len(naming) > 0 and all(no[max(0, starts[r - 1] - BEFORE) : starts[r - 1]].any() for r in naming)
+
+
+@lru_cache(maxsize=1)
+def _negations() -> np.ndarray:
+    return split_words(pa.array(["not never isn aren"]), PLAIN).hashes()
+
+
 def _template_pairs() -> dict[str, list[np.ndarray]]:
     if not _PAIRS:
         for family, wordings in TEMPLATES.items():
