@@ -32,6 +32,9 @@ SIZE = 16
 ROUNDS = 2
 STEP_WORDS = 4096
 
+#: Words scored at once: few enough that a processor's cache holds their numbers.
+SCORED_WORDS = 8192
+
 #: Numbers of the network that travel in one row when the tasks' networks are averaged.
 CHUNK = 4096
 
@@ -122,8 +125,9 @@ class Network:
         net.word_bias[:] = np.log(by_class / by_class.sum(axis=1, keepdims=True))
         return net
 
-    def hidden(self, around: np.ndarray) -> np.ndarray:
-        return np.tanh(self.shift + sum(self.vectors[around[:, k]] * self.places[k] for k in range(len(OFFSETS))))
+    def hidden(self, near: list[np.ndarray]) -> np.ndarray:
+        """The hidden state from the vectors at each place around a word."""
+        return np.tanh(self.shift + sum(vectors * place for vectors, place in zip(near, self.places)))
 
     def log_chances(self, around: np.ndarray, token: np.ndarray, slopes: Network | None = None) -> np.ndarray:
         """The log-probability of each token given those around it; adds to ``slopes`` if given."""
@@ -132,7 +136,8 @@ class Network:
         around, (group, member) = around[order], np.divmod(token[order], CLASSES)
         cuts = np.searchsorted(group, np.arange(CLASSES + 1))
         stretches = [(g, slice(cuts[g], cuts[g + 1])) for g in np.flatnonzero(np.diff(cuts))]
-        h = self.hidden(around)
+        near = [self.vectors[around[:, k]] for k in range(len(OFFSETS))]
+        h = self.hidden(near)
         by_class, class_error = _log_softmax(h @ self.classes + self.class_bias, group, slopes is not None)
         logits = self.word_bias[group]
         for g, rows in stretches:
@@ -151,7 +156,7 @@ class Network:
             above *= 1 - h * h
             slopes.shift[:] += above.sum(axis=0)
             for k in range(len(OFFSETS)):
-                slopes.places[k] += (above * self.vectors[around[:, k]]).sum(axis=0)
+                slopes.places[k] += (above * near[k]).sum(axis=0)
                 cells = around[:, k, None] * SIZE + np.arange(SIZE)
                 np.add.at(slopes.vectors.reshape(-1), cells.ravel(), (above * self.places[k]).ravel())
         return found
@@ -245,8 +250,8 @@ def pseudo_likelihood(text: Column, vocabulary: Vocabulary, net: Network) -> Col
             words = split_words(piece)
             hashes, text = words.hashes(), words.text_of_word()
             token, total = vocabulary.encode(hashes), np.zeros(len(piece))
-            for at in range(0, len(token), 1 << 15):
-                places = np.arange(at, min(at + (1 << 15), len(token)))
+            for at in range(0, len(token), SCORED_WORDS):
+                places = np.arange(at, min(at + SCORED_WORDS, len(token)))
                 found = net.log_chances(_neighbours(words, token, places), token[places])
                 total += np.bincount(text[places], found, len(piece))
             sharing = np.flatnonzero(token >= OWN_TOKENS)
