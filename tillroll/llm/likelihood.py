@@ -176,10 +176,9 @@ def _log_softmax(logits: np.ndarray, right: np.ndarray, with_slope: bool) -> tup
     return found, logits
 
 
-def _neighbours(words: Words, token: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """The tokens around the words ``at``; beyond the ends of a text there is padding."""
-    text = words.text_of_word()[at]
-    first, last = words.first[text], words.first[text + 1]
+def _neighbours(words: Words, text: np.ndarray, token: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """The tokens around the words ``at``; ``text`` is that of every word, and beyond its ends there is padding."""
+    first, last = words.first[text[at]], words.first[text[at] + 1]
     around = np.empty((len(at), len(OFFSETS)), dtype=np.int64)
     for k, offset in enumerate(OFFSETS):
         place = at + offset
@@ -204,12 +203,12 @@ def train_network(documents: DataFrame, vocabulary: Vocabulary) -> Network:
             for batch in batches:
                 for _, piece in slices(batch["text"]):
                     words = split_words(piece)
-                    token = vocabulary.encode(words.hashes())
+                    token, text = vocabulary.encode(words.hashes()), words.text_of_word()
                     # A word's round depends on its place alone, so that every word has its turn.
                     drawn = rng.permutation(np.arange(turn, len(token), ROUNDS))
                     for at in np.array_split(drawn, -(-len(drawn) // STEP_WORDS)) if len(drawn) else []:
                         slopes = Network(np.zeros_like(start))
-                        own.log_chances(_neighbours(words, token, at), token[at], slopes)
+                        own.log_chances(_neighbours(words, text, token, at), token[at], slopes)
                         slope = slopes.numbers / len(at)
                         squares += slope * slope
                         own.numbers -= 0.05 * slope / np.sqrt(squares)
@@ -252,7 +251,7 @@ def pseudo_likelihood(text: Column, vocabulary: Vocabulary, net: Network) -> Col
             token, total = vocabulary.encode(hashes), np.zeros(len(piece))
             for at in range(0, len(token), SCORED_WORDS):
                 places = np.arange(at, min(at + SCORED_WORDS, len(token)))
-                found = net.log_chances(_neighbours(words, token, places), token[places])
+                found = net.log_chances(_neighbours(words, text, token, places), token[places])
                 total += np.bincount(text[places], found, len(piece))
             sharing = np.flatnonzero(token >= OWN_TOKENS)
             total -= np.bincount(text[sharing], np.log(vocabulary.shared[token[sharing] - OWN_TOKENS]), len(piece))
