@@ -31,7 +31,8 @@ def test_recommendations_beat_best_sellers(spark, sf01, sales):
     assert all(list(g["rank"]) == list(range(1, 11)) and g.score.is_monotonic_decreasing for _, g in picks)
     own = picks.StockCode.agg(set)
     assert all(len(own[c]) == 10 and not own[c] & bought[c] for c in bought.index)
-    popular = known[known.day < CUT].groupby("StockCode").CustomerID.nunique().reset_index().sort_values(["CustomerID", "StockCode"], ascending=[False, True]).StockCode.tolist()
+    buyers = known[known.day < CUT].groupby("StockCode").CustomerID.nunique().reset_index()
+    popular = buyers.sort_values(["CustomerID", "StockCode"], ascending=[False, True]).StockCode.tolist()
     tested = [c for c in bought.index if c in later.index]
     best_sellers = {c: set([s for s in popular if s not in bought[c]][:10]) for c in tested}
     hits = sum(bool(own[c] & later[c]) for c in tested)
