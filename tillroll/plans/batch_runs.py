@@ -140,7 +140,7 @@ def backfill(
     and the readers of the marts go on from a backfill. A batch without clean rows passes with
     empty marts; one whose suite fails keeps the marts it had. Returns one summary row per batch.
     """
-    replace_partitions(lines.select(*RAW_COLUMNS, "ingest_date"), layout.layer("landing"), "ingest_date", spread=("InvoiceNo",))
+    replace_partitions(lines.select(*RAW_COLUMNS, "ingest_date"), layout.layer("landing"), "ingest_date")
     # Other batches may lie in the same layers: they are none of this run's business.
     dates = [r["ingest_date"] for r in lines.select("ingest_date").distinct().collect()]
     landing = spark.read.schema(LANDED_SCHEMA).parquet(layout.layer("landing")).where(F.col("ingest_date").isin(dates))

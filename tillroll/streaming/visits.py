@@ -58,7 +58,7 @@ class VisitStream:
         if days:
             stored = read_if_present(self.spark, self.events_path, new.schema)
             merged = new if stored is None else stored.where(F.col("day").isin(days)).unionByName(new).distinct()
-            rewrite_partitions(merged, self.events_path, "day", days, ("user_id", "ts"))
+            rewrite_partitions(merged, self.events_path, "day", days)
             self._correct(new)
         new.unpersist()
 
@@ -87,7 +87,7 @@ class VisitStream:
             others = known.where(F.col("day").isin(list(days))).join(touched, "user_id", "left")
             kept = others.where("begin is null or visit_end < begin or visit_start > end").select(*known.columns)
             found = found.unionByName(kept)
-        rewrite_partitions(found, self.visits_path, "day", days, ("user_id",))
+        rewrite_partitions(found, self.visits_path, "day", days)
 
     def run(self, incoming: str, schema: StructType) -> None:
         """Process all files that have arrived in ``incoming``; a restart goes on behind the last finished batch."""
