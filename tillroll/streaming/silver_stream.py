@@ -5,8 +5,8 @@ file-source stream picks them up; each micro-batch is handled by ``foreachBatch`
 which runs plain DataFrame jobs and writes every output idempotently under the
 micro-batch id, so a restart after a failure rewrites, never duplicates, that batch:
 
-* silver: clean rows whose key was not emitted for an earlier batch (the emitted keys
-  are kept as a table, partitioned by invoice month, without a time limit);
+* silver: clean rows whose key was not emitted for an earlier batch (silver is partitioned
+  by invoice month and holds the emitted keys without a time limit);
 * quarantine: rows each batch's cleaning rejects, with the reason;
 * quality: the silver suite's results per batch, and an alert row per failing check;
 * daily revenue: the day rows touched by newly emitted lines, recomputed and upserted;
@@ -30,7 +30,7 @@ from tillroll.functions.calendar import month_label, utc_day, utc_hour_start
 from tillroll.functions.money import line_amount, money_sum, to_money
 from tillroll.operators import cleaning, marts, quality
 from tillroll.sources.rules import CleaningRules
-from tillroll.sources.storage import read_if_present
+from tillroll.sources.storage import read_batch, read_if_present
 from tillroll.sources.suites import Check
 from tillroll.sources.tables import LANDED_SCHEMA, SILVER_SCHEMA
 
@@ -83,6 +83,8 @@ class SilverStream:
     # -- one micro-batch --------------------------------------------------------------
 
     def _process(self, batch: DataFrame, epoch: int) -> None:
+        if len(self.outputs) == 1:
+            return self._outputs(batch, epoch)
         # The micro-batch feeds several outputs; keep it for the duration of this call
         # (a lost copy is simply re-read from the landing files).
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
@@ -115,37 +117,21 @@ class SilverStream:
 
     def _emit(self, typed: DataFrame, epoch: int) -> DataFrame:
         """Store the clean lines whose key no earlier batch had; return them read back."""
-        spark = self.spark
         keys = list(self.rules.dedup_keys)
-        clean = cleaning.deduplicate(
-            typed.where(cleaning.required_present(self.rules) & cleaning.within_bounds(self.rules)), self.rules
-        )
-        # Within the micro-batch, the earliest batch holding a key wins.
-        w = Window.partitionBy(*keys).orderBy(F.col("ingest_date").asc())
-        first = clean.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
-        first = first.withColumn("invoice_month", month_label(utc_day("InvoiceDate")))
-        staged = self.path(f"_staging/epoch={epoch}")
-        first.write.mode("overwrite").parquet(staged)
-        first = spark.read.schema(SILVER_MONTH_SCHEMA).parquet(staged)
-        months = [r[0] for r in first.select("invoice_month").distinct().collect()]
-        key_schema = ", ".join(f"{c} {t}" for c, t in _KEY_TYPES)
-        seen = self._earlier("emitted_keys", key_schema + ", invoice_month string", epoch)
-        if seen is not None and months:
-            # The keys lie in one folder per invoice month: only the months at hand are read.
-            seen = seen.where(F.col("invoice_month").isin(months))
-            cond = [first[k].eqNullSafe(seen[k]) for k in keys]
-            first = first.join(seen, cond, "left_anti")
+        clean = typed.where(cleaning.required_present(self.rules) & cleaning.within_bounds(self.rules))
+        clean = clean.withColumns({"invoice_month": month_label(utc_day("InvoiceDate")), "_new": F.lit(True)})
+        seen = self._earlier("silver", SILVER_MONTH_SCHEMA, epoch)
+        if seen is not None:
+            # Silver lies in one folder per invoice month: only the months at hand are read.
+            months = [r[0] for r in clean.select("invoice_month").distinct().collect()]
+            seen = seen.where(F.col("invoice_month").isin(months)).select(*keys, F.lit(False).alias("_new"))
+            clean = clean.unionByName(seen, allowMissingColumns=True)
+        # A key that was emitted before comes first; else the earliest batch of this micro-batch wins.
+        order = [F.col("_new"), F.col("ingest_date"), *cleaning.survivor_order(self.rules)]
+        first = cleaning.first_of_each(clean, self.rules, (), order).where("_new").drop("_new")
         silver = self.path(f"silver/epoch={epoch}")
-        first.write.mode("overwrite").parquet(silver)
-        emitted = spark.read.schema(SILVER_MONTH_SCHEMA).parquet(silver)
-        (
-            emitted.select(*keys, "invoice_month")
-            .repartitionByRange("invoice_month", "InvoiceNo", "StockCode")
-            .write.mode("overwrite")
-            .partitionBy("invoice_month")
-            .parquet(self.path(f"emitted_keys/epoch={epoch}"))
-        )
-        return emitted
+        first.write.mode("overwrite").partitionBy("invoice_month").parquet(silver)
+        return read_batch(self.spark, silver, SILVER_MONTH_SCHEMA)
 
     def _hourly(self, emitted: DataFrame, epoch: int) -> None:
         epoch_part = f"epoch={epoch}"
@@ -241,18 +227,8 @@ class SilverStream:
         return late.select("ingest_date", "late_rows")
 
 
-_KEY_TYPES = [
-    ("InvoiceNo", "string"),
-    ("StockCode", "string"),
-    ("InvoiceDate", "timestamp"),
-    ("CustomerID", "string"),
-    ("Quantity", "int"),
-    ("UnitPrice", "double"),
-]
-
-
 def land_in_order(lines: DataFrame, landing: str, dates: list[dt.date] | None = None) -> None:
     """Put batches into the landing folder (one folder per batch date), as arrivals."""
     if dates is not None:
         lines = lines.where(F.col("ingest_date").isin(dates))
-    lines.repartitionByRange("ingest_date", "InvoiceNo", "StockCode").write.mode("append").partitionBy("ingest_date").parquet(landing)
+    lines.hint("rebalance", "ingest_date").write.mode("append").partitionBy("ingest_date").parquet(landing)
