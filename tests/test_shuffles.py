@@ -16,6 +16,12 @@ def test_lines_are_moved_once_and_sorted_only_afterwards(spark, sf001, job):
     assert "Sort" in before and "Sort" not in after
 
 
+def test_each_text_is_parsed_once(spark, sf001):
+    clean = cleaning.standardize(invoice_lines(spark, sf001)).where(cleaning.required_present() & cleaning.within_bounds())
+    plan = clean._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("M/d/yyyy H:mm") == 1
+
+
 def test_partitions_are_computed_once(spark, tmp_path):
     seen = spark.sparkContext.accumulator(0)
 

@@ -40,21 +40,25 @@ def parse_invoice_time(c: Column | str) -> Column:
     )
 
 
-def _number(c: Column) -> Column:
-    """Text -> double when it is a plain decimal number, else NULL."""
+def parse_number(c: Column | str) -> Column:
+    """Text -> double when it is a plain decimal number, else NULL; too large ones are infinite."""
+    c = _as_column(c)
     return F.when(c.rlike(_NUMBER), c.try_cast("double"))
 
 
+def finite(number: Column) -> Column:
+    return F.when(~F.isnan(number) & (F.abs(number) < F.lit(float("inf"))), number)
+
+
 def parse_quantity(c: Column | str) -> Column:
     """Quantity text -> int: read as a number, truncated toward zero.
 
     NULL when unreadable, not finite or outside the int range (``try_cast`` from
     double to int truncates and returns NULL on overflow and NaN).
     """
-    return _number(_as_column(c)).try_cast("int")
+    return parse_number(c).try_cast("int")
 
 
 def parse_price(c: Column | str) -> Column:
     """Unit price text -> double; unreadable, NaN or infinite values are NULL."""
-    d = _number(_as_column(c))
-    return F.when(~F.isnan(d) & (F.abs(d) < F.lit(float("inf"))), d)
+    return finite(parse_number(c))

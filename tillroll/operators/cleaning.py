@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.parsing import parse_invoice_time, parse_price, parse_quantity
+from tillroll.functions.parsing import finite, parse_invoice_time, parse_number
 from tillroll.sources.rules import SHIPPED_RULES, Bound, CleaningRules
 from tillroll.sources.tables import RAW_COLUMNS
 
@@ -48,7 +48,7 @@ def standardize(df: DataFrame) -> DataFrame:
     Nothing is dropped and the text columns are untouched. Unparseable values become
     NULL instead of failing the job.
     """
-    typed = df.select(*_typed_exprs(), F.col(BATCH))
+    typed = with_types(df, F.col(BATCH)).select(*RAW_COLUMNS, BATCH)
     return typed.withColumn("total_price", F.col("Quantity") * F.col("UnitPrice"))
 
 
@@ -122,19 +122,21 @@ def clean(df: DataFrame, rules: CleaningRules = SHIPPED_RULES) -> DataFrame:
     return deduplicate(typed.where(required_present(rules) & within_bounds(rules)), rules)
 
 
-def _typed_exprs() -> list[Column]:
-    quantity = parse_quantity("Quantity")
-    price = parse_price("UnitPrice")
-    return [
-        F.col("InvoiceNo"),
-        F.col("StockCode"),
-        F.col("Description"),
-        quantity.alias("Quantity"),
+def with_types(df: DataFrame, *others: Column) -> DataFrame:
+    """The columns ``others`` of landed lines and the eight landed columns, typed.
+
+    Spark computes a selected column again in every filter on it. Rows that come out of ``inline``
+    are finished, so each text is parsed once.
+    """
+    parsed = F.struct(
+        parse_number("Quantity").alias("Quantity"),
         parse_invoice_time("InvoiceDate").alias("InvoiceDate"),
-        price.alias("UnitPrice"),
-        F.col("CustomerID"),
-        F.col("Country"),
-    ]
+        parse_number("UnitPrice").alias("UnitPrice"),
+    )
+    texts = [c for c in RAW_COLUMNS if c not in PARSED_COLUMNS]
+    return df.select(*others, *texts, F.inline(F.array(parsed))).withColumns(
+        {"Quantity": F.col("Quantity").try_cast("int"), "UnitPrice": finite(F.col("UnitPrice"))}
+    )
 
 
 def rejection_reasons(df: DataFrame, rules: CleaningRules = SHIPPED_RULES) -> DataFrame:
@@ -145,11 +147,7 @@ def rejection_reasons(df: DataFrame, rules: CleaningRules = SHIPPED_RULES) -> Da
     rejected rows come from the same window as :func:`clean`, so per batch they add up
     to the raw rows.
     """
-    typed = df.select(
-        *[F.col(c).alias(_RAW_PREFIX + c) for c in PARSED_COLUMNS],
-        *_typed_exprs(),
-        F.col(BATCH),
-    )
+    typed = with_types(df, *[F.col(c).alias(_RAW_PREFIX + c) for c in PARSED_COLUMNS], F.col(BATCH))
     req = required_present(rules)
     ok = req & within_bounds(rules)
     flagged = typed.withColumn("_ok", ok).withColumn("_req", req)

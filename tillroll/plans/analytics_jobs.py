@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import approx, cleaning, customers, marts, sales, variants
-from tillroll.operators.cleaning import RAW_COLUMNS, _typed_exprs
+from tillroll.operators.cleaning import RAW_COLUMNS, with_types
 from tillroll.plans.history_jobs import HISTORY_SNAPSHOT, RESTATED_DAILY_REVENUE_SQL, history
 from tillroll.plans.sql_common import AMOUNT, HISTORY_CTE, TYPED_LINES_CTE, money
 from tillroll.sources.storage import shared_root
@@ -98,7 +98,7 @@ def daily_revenue_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _typed_with_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = invoice_lines(spark, tables_dir)
-    return lines.select(*[F.col(c).alias("raw_" + c) for c in RAW_COLUMNS], *_typed_exprs(), "ingest_date")
+    return with_types(lines, *[F.col(c).alias("raw_" + c) for c in RAW_COLUMNS], F.col("ingest_date"))
 
 
 def monthly_net_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
