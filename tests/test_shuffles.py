@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillroll.operators import cleaning, history
+from tillroll.plans import cleaning_jobs
 from tillroll.sources.storage import replace_partitions
 from tillroll.sources.tables import invoice_lines
 
@@ -22,6 +23,11 @@ def test_each_text_is_parsed_once(spark, sf001):
     assert plan.count("M/d/yyyy H:mm") == 1
 
 
+def test_rejected_lines_of_a_batch_share_a_file(spark, sf001):
+    rejected = cleaning_jobs.rejected_lines(spark, sf001)
+    assert len(rejected.inputFiles()) == rejected.select("ingest_date").distinct().count()
+
+
 def test_partitions_are_computed_once(spark, tmp_path):
     seen = spark.sparkContext.accumulator(0)
 

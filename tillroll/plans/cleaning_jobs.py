@@ -105,7 +105,8 @@ def rejected_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     layout = Layout(new_run_dir(spark, "rejected_lines"))
     out = cleaning.rejected(invoice_lines(spark, tables_dir), rules(spark, tables_dir))
     path = layout.layer("quarantine")
-    out.write.mode("overwrite").partitionBy("ingest_date").parquet(path)
+    # Every task of the deduplication holds lines of every batch: written as they lie, each would open a file per batch.
+    replace_partitions(out, path, "ingest_date")
     schema = ", ".join(f"{c} string" for c in cleaning.RAW_COLUMNS) + ", reason string, ingest_date date"
     back = spark.read.schema(schema).parquet(path)
     return back.select(*cleaning.RAW_COLUMNS, "ingest_date", "reason")
