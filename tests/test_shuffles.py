@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators import cleaning, history
 from tillroll.plans import cleaning_jobs
-from tillroll.sources.storage import replace_partitions
+from tillroll.sources.storage import Layout, new_run_dir, replace_partitions
 from tillroll.sources.tables import invoice_lines
 
 
@@ -28,6 +28,20 @@ def test_rejected_lines_of_a_batch_share_a_file(spark, sf001):
     assert len(rejected.inputFiles()) == rejected.select("ingest_date").distinct().count()
 
 
+@pytest.mark.parametrize("together", [20, 250_000])
+def test_silver_is_stored_with_one_shuffle(spark, sf001, monkeypatch, together):
+    monkeypatch.setattr(cleaning, "LINES_TOGETHER", together)
+    lines, layout = invoice_lines(spark, sf001), Layout(new_run_dir(spark, "one_shuffle"))
+    sizes = dict(lines.groupBy("ingest_date").count().collect())
+    plan = cleaning.clean(lines, sizes=sizes)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+    cleaning_jobs.clean_into_silver(lines, cleaning.SHIPPED_RULES, layout)
+    stored, expected = cleaning_jobs.read_silver(spark, layout), cleaning.clean(lines)
+    assert stored.exceptAll(expected).isEmpty() and expected.exceptAll(stored).isEmpty()
+    if together > max(sizes.values()):
+        assert len(stored.inputFiles()) == stored.select("ingest_date").distinct().count()
+
+
 def test_partitions_are_computed_once(spark, tmp_path):
     seen = spark.sparkContext.accumulator(0)
 

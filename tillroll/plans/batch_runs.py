@@ -15,9 +15,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import cleaning, marts
+from tillroll.operators import marts
 from tillroll.plans import mart_jobs
-from tillroll.plans.cleaning_jobs import clean_and_store_batch, read_silver, store_silver
+from tillroll.plans.cleaning_jobs import clean_and_store_batch, clean_into_silver, read_silver
 from tillroll.plans.common import lines_and_batch, one_batch, rules
 from tillroll.plans.quality_jobs import WRITES_AT_ONCE, QualityGateFailed, gate, store_report, store_reports, suite
 from tillroll.plans.runlog_jobs import STAGES
@@ -145,7 +145,7 @@ def backfill(
     dates = [r["ingest_date"] for r in lines.select("ingest_date").distinct().collect()]
     landing = spark.read.schema(LANDED_SCHEMA).parquet(layout.layer("landing")).where(F.col("ingest_date").isin(dates))
     # Every batch is deduplicated on its own.
-    store_silver(cleaning.clean(landing, rule_set), layout, landing)
+    clean_into_silver(landing, rule_set, layout)
     silver = read_silver(spark, layout).where(F.col("ingest_date").isin(dates))
     passed = store_reports(spark, silver, landing, checks, layout)
     published = _publish_batches(spark, silver, [d for d, ok in passed.items() if ok], layout)
