@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tillroll.operators import recommend
 from tillroll.operators.forecast import smoothed
 from tillroll.operators.lifetime import fit_purchases
 from tillroll.operators.recommend import recommend_products
@@ -43,6 +44,16 @@ def test_recommendations_of_no_customers_are_empty(spark, sf001):
     assert recommend_products(history_jobs.history(spark, sf001).where("CustomerID is null")).count() == 0
 
 
+def test_customers_are_scored_in_small_parts(spark, monkeypatch):
+    # Made up for the test: eight customers who each bought two of five products.
+    bought = {f"c{k}": {f"p{k % 5}", f"p{(k + 1) % 5}"} for k in range(8)}
+    sales = [(c, p, f"{c}{p}") for c, codes in bought.items() for p in codes]
+    monkeypatch.setattr(recommend, "SCORES_AT_ONCE", 10)
+    found = recommend_products(spark.createDataFrame(sales, "CustomerID string, StockCode string, InvoiceNo string"))
+    picks = found.toPandas().groupby("CustomerID").StockCode.agg(set).to_dict()
+    assert picks == {c: {f"p{k}" for k in range(5)} - codes for c, codes in bought.items()}
+
+
 def test_forecast_beats_the_mean_of_the_last_weeks(spark, sf01, sales):
     found = model_jobs.demand_forecast(spark, sf01).toPandas()
     days = sales.day.map(dt.date.fromisoformat)
