@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.text import country_key, customer_key, description_key
+from tillroll.sources.storage import stored_lookup
 
 
 def _most_common(value: str, rows: str = "n"):
@@ -77,5 +78,7 @@ def conform(history: DataFrame, lines: DataFrame) -> DataFrame:
     and Spark sends them to the rows; should one be large, it splits keys that hold many rows.
     """
     countries = country_variants(lines).select("Country", F.col("canonical").alias("country_name"))
-    named = history.join(countries, "Country", "left").join(product_names(lines), "StockCode", "left")
+    named = history.join(stored_lookup(countries, "countries"), "Country", "left").join(
+        stored_lookup(product_names(lines), "product_names"), "StockCode", "left"
+    )
     return named.select(*history.columns, "country_name", customer_key("CustomerID").alias("customer_key"), "product_name")

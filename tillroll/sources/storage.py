@@ -198,6 +198,16 @@ def finish_rewriting(spark: SparkSession, path: str) -> None:
         spark.createDataFrame([], REWRITE_SCHEMA).write.mode("overwrite").parquet(f"{path}_rewrite")
 
 
+def stored_lookup(df: DataFrame, name: str) -> DataFrame:
+    """``df``, written to a new shared folder and read from there.
+
+    Spark then knows its size when it plans a join: where it is small, the other side is not shuffled.
+    """
+    path = f"{new_run_dir(df.sparkSession, 'lookup')}/{name}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_single_file(df: DataFrame, path: str, order: list[Column]) -> int:
     """Replace ``path`` with ``df`` as one sorted file (for marts of bounded size).
 
