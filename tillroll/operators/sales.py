@@ -16,6 +16,7 @@ from tillroll.functions.calendar import iso_weekday, month_label, utc_day, utc_h
 from tillroll.functions.money import AMOUNT_TYPE, line_amount, money_sum, to_money
 from tillroll.functions.text import description_key
 from tillroll.operators import marts
+from tillroll.sources.storage import stored_lookup
 
 
 def _sales(history: DataFrame) -> DataFrame:
@@ -247,7 +248,7 @@ def under_valid_names(history: DataFrame, dimension: DataFrame) -> DataFrame:
     that code are compared with the day; as versions don't overlap, no sale is repeated. A sale
     before its code's first version, or of a code without one, has no name.
     """
-    versions = dimension.select(
+    versions = stored_lookup(dimension, "product_versions").select(
         F.col("StockCode").alias("_code"),
         F.col("description").alias("valid_name"),
         F.col("version").alias("name_version"),
