@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -33,6 +33,9 @@ INVOICE_COLUMNS = ("InvoiceNo", "InvoiceDate", "CustomerID")
 #: Lines of a batch that one task gets at least before the rest goes to others.
 LINES_TOGETHER = 250_000
 
+#: Lines that a task can sort in memory. Larger sorts would go through the disk.
+LINES_SORTED = 2_500_000
+
 FUNNEL_STAGES = ["read_bronze", "after_standardize", "after_drop_nulls", "after_numeric_rules", "after_dedup"]
 
 _RAW_PREFIX = "raw_"
@@ -103,12 +106,22 @@ def deduplicate(
     return first_of_each(df, rules, per, [*survivor_order(rules), *(tiebreak or [])])
 
 
-def _by_invoice(df: DataFrame, rules: CleaningRules) -> DataFrame:
+def in_tasks(df: DataFrame, columns: Sequence[str], lines: int | None = None) -> DataFrame:
+    """``df`` with all rows that are equal in ``columns`` in one task.
+
+    With ``lines``, the number of its rows, there are enough tasks for each to sort its share in memory.
+    """
+    needed = math.ceil((lines or 0) / LINES_SORTED)
+    usual = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(needed, *columns) if needed > usual else df.repartition(*columns)
+
+
+def _by_invoice(df: DataFrame, rules: CleaningRules, lines: int | None = None) -> DataFrame:
     """``df`` with all rows of a dedup key in one task.
 
     The lines of an invoice go there together: they repeat most values, so the shuffle compresses well.
     """
-    return df.repartition(*([k for k in rules.dedup_keys if k in INVOICE_COLUMNS] or rules.dedup_keys))
+    return in_tasks(df, [k for k in rules.dedup_keys if k in INVOICE_COLUMNS] or rules.dedup_keys, lines)
 
 
 def _by_group(
@@ -120,11 +133,11 @@ def _by_group(
     """
     large = [value for value, lines in sizes.items() if lines > LINES_TOGETHER]
     if not large:
-        return df.repartition(group), ()
+        return in_tasks(df, [group], sum(sizes.values())), ()
     pieces = math.ceil(max(sizes.values()) / LINES_TOGETHER)
     invoice = F.xxhash64(*([k for k in rules.dedup_keys if k in INVOICE_COLUMNS] or rules.dedup_keys))
     piece = F.when(F.col(group).isin(large), F.pmod(invoice, F.lit(pieces))).otherwise(0)
-    return df.withColumn("_piece", piece).repartition(group, "_piece"), ("_piece",)
+    return in_tasks(df.withColumn("_piece", piece), [group, "_piece"], sum(sizes.values())), ("_piece",)
 
 
 def first_of_each(
@@ -133,6 +146,7 @@ def first_of_each(
     per: tuple[str, ...],
     order: list[Column],
     sizes: Mapping[object, int] | None = None,
+    lines: int | None = None,
 ) -> DataFrame:
     """The first row by ``order`` of each dedup key within each ``per`` group.
 
@@ -140,8 +154,9 @@ def first_of_each(
     memory. Without the explicit shuffle Spark would also sort every input split before it.
     With ``sizes``, the lines of each value of the first ``per`` column, the result lies grouped and
     sorted by that column, so it can be stored in one folder per value without another shuffle.
+    ``lines``, the number of all rows, lets each task sort its share in memory.
     """
-    placed, piece = (_by_invoice(df, rules), ()) if sizes is None else _by_group(df, rules, per[0], sizes)
+    placed, piece = (_by_invoice(df, rules, lines), ()) if sizes is None else _by_group(df, rules, per[0], sizes)
     w = Window.partitionBy(*per, *piece, *rules.dedup_keys).orderBy(*order)
     return placed.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn", *piece)
 

@@ -44,7 +44,7 @@ def history(spark: SparkSession, tables_dir: str) -> DataFrame:
     row = known.first() if known is not None else None
     if row is None:
         path = f"{new_run_dir(spark, 'history')}/history"
-        hist.history(lines, rule_set).write.parquet(path)
+        hist.history(lines, rule_set, lines.count()).write.parquet(path)
         # The copy counts only from here on, so a stopped run leaves none that is incomplete.
         spark.createDataFrame([(path,)], "path string").coalesce(1).write.mode("overwrite").parquet(record)
     else:
