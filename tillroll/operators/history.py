@@ -58,7 +58,7 @@ def resent_lines(lines: DataFrame, count: int | None = None) -> DataFrame:
         F.row_number().over(copies).cast("bigint").alias("copies"),
         F.lead(F.lit(1)).over(copies).isNull().alias("_last"),
     )
-    return per_value.where(F.col("batches") >= 2)
+    return numbered.where(F.col("_last") & (F.col("batches") >= 2)).drop("_last")
 
 
 def late_arrivals(typed: DataFrame) -> DataFrame:

@@ -154,7 +154,8 @@ def history_customer_rfm(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def resent_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return hist.resent_lines(invoice_lines(spark, tables_dir))
+    lines = invoice_lines(spark, tables_dir)
+    return hist.resent_lines(lines, lines.count())
 
 
 def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
