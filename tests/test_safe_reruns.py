@@ -59,6 +59,17 @@ def test_a_merge_stopped_while_replacing_months_is_finished(spark, monkeypatch):
     assert sorted(r["InvoiceNo"] for r in history_jobs.read_history(spark, layout).collect()) == ["1", "2"]
 
 
+def test_a_stored_month_is_finished_after_a_stopped_merge(spark, monkeypatch):
+    layout = Layout(new_run_dir(spark, "merge"))
+    history_jobs.merge_into_history(spark, cleaning.clean(landed(spark, ("1", "2", DAY))), layout, SHIPPED_RULES)
+    with monkeypatch.context() as m:
+        m.setattr(storage, "replace_partitions", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            history_jobs.merge_into_history(spark, cleaning.clean(landed(spark, ("2", "3", NEXT))), layout, SHIPPED_RULES)
+    storage.finish_rewriting(spark, layout.layer("history"))
+    assert sorted(r["InvoiceNo"] for r in history_jobs.read_history(spark, layout).collect()) == ["1", "2"]
+
+
 def test_a_failing_suite_fails_the_run_after_its_report(spark):
     layout = Layout(new_run_dir(spark, "gate"))
     lines = cleaning.standardize(landed(spark, (None, "2", DAY)))

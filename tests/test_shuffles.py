@@ -1,10 +1,12 @@
 """How often large tables are sorted, moved and computed on their way to storage."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
 from tillroll.operators import cleaning, history
-from tillroll.plans import cleaning_jobs
+from tillroll.plans import analytics_jobs, cleaning_jobs, history_jobs
 from tillroll.sources.storage import Layout, new_run_dir, replace_partitions
 from tillroll.sources.tables import invoice_lines
 
@@ -54,3 +56,42 @@ def test_partitions_are_computed_once(spark, tmp_path):
     replace_partitions(rows.mapInArrow(count, rows.schema), str(tmp_path / "t"), "part")
     assert seen.value == 1000
     assert spark.read.parquet(str(tmp_path / "t")).groupBy("part").count().count() == 7
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def _same_rows(a, b):
+    return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+
+
+def test_more_lines_are_sorted_by_more_tasks(spark, sf001, monkeypatch):
+    lines = invoice_lines(spark, sf001)
+    count, usual = lines.count(), history.history(lines)
+    monkeypatch.setattr(cleaning, "LINES_SORTED", count // 20)
+    spread = history.history(lines, count=count)
+    assert f", {-(-count // (count // 20))}), REPARTITION_BY_NUM" in _plan(spread)
+    assert _same_rows(spread, usual)
+
+
+def test_resent_lines_are_found_with_one_shuffle(spark, sf001):
+    lines = invoice_lines(spark, sf001)
+    assert _plan(history.resent_lines(lines, lines.count())).count("Exchange") == 1
+
+
+@pytest.mark.parametrize("job", [analytics_jobs.conformed_history, analytics_jobs.sales_under_valid_names])
+def test_names_are_sent_to_the_sales(spark, sf001, job):
+    plan = _plan(job(spark, sf001))
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan and "hashpartitioning" not in plan
+
+
+def test_new_months_are_written_without_a_staged_copy(spark, sf001):
+    lines, layout = invoice_lines(spark, sf001), Layout(new_run_dir(spark, "new_months"))
+    silver = cleaning.clean(lines)
+    history_jobs.merge_into_history(spark, silver, layout, cleaning.SHIPPED_RULES)
+    assert not os.path.exists(f"{layout.layer('history')}_staging")
+    assert _same_rows(history_jobs.read_history(spark, layout), history.history(lines))
+    history_jobs.merge_into_history(spark, silver, layout, cleaning.SHIPPED_RULES)
+    assert os.path.exists(f"{layout.layer('history')}_staging")
+    assert _same_rows(history_jobs.read_history(spark, layout), history.history(lines))
