@@ -95,3 +95,12 @@ def test_new_months_are_written_without_a_staged_copy(spark, sf001):
     history_jobs.merge_into_history(spark, silver, layout, cleaning.SHIPPED_RULES)
     assert os.path.exists(f"{layout.layer('history')}_staging")
     assert _same_rows(history_jobs.read_history(spark, layout), history.history(lines))
+
+
+def test_line_totals_are_not_moved(spark, sf001):
+    for job in (cleaning.clean, history.history):
+        rows = job(invoice_lines(spark, sf001))
+        _, _, before_the_shuffle = _plan(rows).partition("Exchange")
+        assert "UnitPrice" in before_the_shuffle and "total_price" not in before_the_shuffle
+        assert rows.columns == cleaning.SILVER_COLUMNS
+        assert rows.where(~F.col("total_price").eqNullSafe(F.col("Quantity") * F.col("UnitPrice"))).isEmpty()

@@ -57,7 +57,11 @@ def standardize(df: DataFrame) -> DataFrame:
     NULL instead of failing the job.
     """
     typed = with_types(df, F.col(BATCH)).select(*RAW_COLUMNS, BATCH)
-    return typed.withColumn("total_price", F.col("Quantity") * F.col("UnitPrice"))
+    return typed.withColumn("total_price", line_total())
+
+
+def line_total() -> Column:
+    return F.col("Quantity") * F.col("UnitPrice")
 
 
 def required_present(rules: CleaningRules = SHIPPED_RULES) -> Column:
@@ -154,11 +158,16 @@ def first_of_each(
     memory. Without the explicit shuffle Spark would also sort every input split before it.
     With ``sizes``, the lines of each value of the first ``per`` column, the result lies grouped and
     sorted by that column, so it can be stored in one folder per value without another shuffle.
-    ``lines``, the number of all rows, lets each task sort its share in memory.
+    ``lines``, the number of all rows, lets each task sort its share in memory. The line total is
+    computed again from quantity and price afterwards, as it would take more room than either.
     """
+    columns = df.columns
+    recomputed = "total_price" in columns and "total_price" not in rules.survivor_order
+    df = df.drop("total_price") if recomputed else df
     placed, piece = (_by_invoice(df, rules, lines), ()) if sizes is None else _by_group(df, rules, per[0], sizes)
     w = Window.partitionBy(*per, *piece, *rules.dedup_keys).orderBy(*order)
-    return placed.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn", *piece)
+    first = placed.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
+    return (first.withColumn("total_price", line_total()) if recomputed else first).select(*columns)
 
 
 def clean(df: DataFrame, rules: CleaningRules = SHIPPED_RULES, sizes: Mapping[object, int] | None = None) -> DataFrame:
