@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tillroll.operators import recommend
+from tillroll.operators import churn, recommend
 from tillroll.operators.forecast import smoothed
 from tillroll.operators.lifetime import fit_purchases
 from tillroll.operators.recommend import recommend_products
@@ -110,3 +110,15 @@ def test_churn_chances_hold_in_later_months(spark, sf01):
     share = found.churned.mean()
     error = ((found.churn_chance - found.churned) ** 2).mean()
     assert above > 0.7 and error < share * (1 - share)
+
+
+def test_orders_are_counted_without_repeating_the_lines(spark):
+    """Made-up sales: one invoice on two days, one after the cut-off, one guest sale."""
+    day = dt.date(2023, 6, 1)
+    sales = [("1", "A", "7", 4, 5.0), ("1", "B", "7", 5, 1.0), ("2", "A", "7", 200, 2.0), ("3", "C", "7", -3, 9.0), ("4", "A", None, 1, 1.0), ("5", "A", "8", 10, 3.0)]
+    rows = [(i, c, k, dt.datetime(2023, 6, 1, 12) - dt.timedelta(ago), p) for i, c, k, ago, p in sales]
+    lines = spark.createDataFrame(rows, "InvoiceNo string, StockCode string, CustomerID string, InvoiceDate timestamp, total_price double")
+    found = churn.behaviour(lines, day)
+    assert "Expand" not in found._jdf.queryExecution().executedPlan().toString()
+    columns = ["CustomerID", "recency", "tenure", "orders", "recent_orders", "spend", "products", "churned"]
+    assert sorted(tuple(r) for r in found.select(columns).collect()) == [("7", 4, 200, 2, 1, 8.0, 2, 0), ("8", 10, 10, 1, 1, 3.0, 1, 1)]

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.calendar import utc_day
+from tillroll.sources.storage import stored_lookup
 
 #: A customer without a purchase in so many days has left.
 QUIET_DAYS = 60
@@ -22,21 +23,32 @@ MEASURES = ["recency", "tenure", "orders", "recent_orders", "spend", "products",
 def behaviour(history: DataFrame, day: dt.date, quiet_days: int = QUIET_DAYS) -> DataFrame:
     """Each known customer's behaviour before ``day``, and whether they bought in the days after it.
 
-    One grouped pass: sales from ``day`` on only decide ``churned``.
+    Sales from ``day`` on only decide ``churned``. Lines are summed up per invoice first, so orders are
+    counted without keeping every customer's products beside every invoice.
     """
     sale, cut = utc_day("InvoiceDate"), F.lit(day)
     past = sale < cut
     near = past & (sale >= F.date_sub(cut, 90))
     after = ~past & (sale < F.date_add(cut, quiet_days))
-    grouped = history.where(F.col("CustomerID").isNotNull()).groupBy("CustomerID").agg(
-        F.datediff(cut, F.max(F.when(past, sale))).alias("recency"),
-        F.datediff(cut, F.min(F.when(past, sale))).alias("tenure"),
-        F.count_distinct(F.when(past, F.col("InvoiceNo"))).alias("orders"),
-        F.count_distinct(F.when(near, F.col("InvoiceNo"))).alias("recent_orders"),
-        F.coalesce(F.sum(F.when(past, F.col("total_price"))), F.lit(0.0)).alias("spend"),
-        F.approx_count_distinct(F.when(past, F.col("StockCode"))).alias("products"),
-        (F.count_if(after) == 0).cast("int").alias("churned"),
+    known = history.where(F.col("CustomerID").isNotNull())
+    invoices = known.groupBy("CustomerID", "InvoiceNo").agg(
+        F.max(F.when(past, sale)).alias("last"),
+        F.min(F.when(past, sale)).alias("first"),
+        F.max(near).alias("near"),
+        F.sum(F.when(past, F.col("total_price"))).alias("spend"),
+        F.max(after).alias("after"),
     )
+    numbered = F.col("InvoiceNo").isNotNull()
+    customers = invoices.groupBy("CustomerID").agg(
+        F.datediff(cut, F.max("last")).alias("recency"),
+        F.datediff(cut, F.min("first")).alias("tenure"),
+        F.count_if(numbered & F.col("last").isNotNull()).alias("orders"),
+        F.count_if(numbered & F.col("near")).alias("recent_orders"),
+        F.coalesce(F.sum("spend"), F.lit(0.0)).alias("spend"),
+        (F.count_if("after") == 0).cast("int").alias("churned"),
+    )
+    products = known.where(past).groupBy("CustomerID").agg(F.approx_count_distinct("StockCode").alias("products"))
+    grouped = customers.join(products, "CustomerID")
     gap = (F.col("tenure") - F.col("recency")) / F.greatest(F.col("orders") - 1, F.lit(1))
     return (
         grouped.where("orders > 0")
@@ -62,7 +74,8 @@ def churn_chances(history: DataFrame, day: dt.date, learn_from: Sequence[dt.date
 
     inputs = [f"log_{m}" for m in MEASURES]
     vectors = VectorAssembler(inputCols=inputs, outputCol="features")
-    learned = reduce(DataFrame.unionByName, [measured(d) for d in learn_from])
+    # Fitting reads its input several times: it is stored, one row per customer and day.
+    learned = stored_lookup(reduce(DataFrame.unionByName, [measured(d) for d in learn_from]), "behaviour")
     model = LogisticRegression(labelCol="churned", regParam=0.01).fit(vectors.transform(learned))
     # The fitted formula, written out: it needs no function that travels to the tasks.
     terms = [F.lit(float(weight)) * F.col(c) for weight, c in zip(model.coefficients, inputs)]
