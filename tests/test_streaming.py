@@ -1,16 +1,18 @@
 """The streaming jobs end with the same tables as their batch counterparts."""
 
 import datetime as dt
+import re
 
 from pyspark.sql import functions as F
 
+from tillroll.operators import cleaning
 from tillroll.plans import cleaning_jobs, history_jobs, quality_jobs
 from tillroll.sources import exports
 from tillroll.sources.rules import SHIPPED_RULES
 from tillroll.sources.storage import new_run_dir
-from tillroll.sources.tables import LANDED_SCHEMA, export_text
+from tillroll.sources.tables import LANDED_SCHEMA, export_text, invoice_lines
 from tillroll.streaming import jobs
-from tillroll.streaming.silver_stream import SilverStream
+from tillroll.streaming.silver_stream import SilverStream, land_in_order
 
 KEYS = ["InvoiceNo", "StockCode", "InvoiceDate", "CustomerID", "Quantity", "UnitPrice"]
 
@@ -66,3 +68,20 @@ def test_customer_state_and_late_rows_across_batches(spark):
     hours = {r["window_start"]: (r["lines"], r["revenue"]) for r in job.hourly_country_revenue().collect()}
     assert hours == {dt.datetime(2023, 3, 9, 9): (2, 6.0), dt.datetime(2023, 3, 7, 9): (1, 3.0)}
     assert [tuple(r) for r in job.late_rows().collect()] == [(second, 1)]
+
+
+def test_arrivals_are_landed_where_they_are_read(spark, sf001, tmp_path):
+    lines = invoice_lines(spark, sf001)
+    land_in_order(lines, str(tmp_path / "landing"))
+    landed = spark.read.schema(LANDED_SCHEMA).parquet(str(tmp_path / "landing"))
+    assert len(landed.inputFiles()) <= lines.rdd.getNumPartitions()
+    _same(landed, lines)
+
+
+def test_more_streamed_lines_are_sorted_by_more_tasks(spark, sf001, monkeypatch):
+    lines = invoice_lines(spark, sf001)
+    monkeypatch.setattr(cleaning, "LINES_SORTED", lines.count() // 20)
+    job = SilverStream(spark, new_run_dir(spark, "spread"), SHIPPED_RULES, [], outputs=("silver",))
+    job._process(lines, 0)
+    tasks = {re.search(r"part-(\d+)", f)[1] for f in job.silver().inputFiles()}
+    assert len(tasks) > 8

@@ -1,6 +1,6 @@
 """Clean landed batches continuously and keep the derived tables current.
 
-Landed batches arrive as files in a landing folder (one folder per batch date). A
+Landed batches arrive as files in a landing folder; each line carries its batch date. A
 file-source stream picks them up; each micro-batch is handled by ``foreachBatch``,
 which runs plain DataFrame jobs and writes every output idempotently under the
 micro-batch id, so a restart after a failure rewrites, never duplicates, that batch:
@@ -107,7 +107,7 @@ class SilverStream:
             )).write.mode("overwrite").parquet(self.path(f"alerts/{epoch_part}"))
         if not set(self.outputs) & set(FROM_SILVER):
             return
-        emitted = self._emit(typed, epoch)
+        emitted = self._emit(typed, epoch, batch.count())
         if "hourly_country_revenue" in self.outputs:
             self._hourly(emitted, epoch)
         if "daily_revenue" in self.outputs:
@@ -115,8 +115,8 @@ class SilverStream:
         if "customers" in self.outputs:
             self._customers(emitted, epoch)
 
-    def _emit(self, typed: DataFrame, epoch: int) -> DataFrame:
-        """Store the clean lines whose key no earlier batch had; return them read back."""
+    def _emit(self, typed: DataFrame, epoch: int, lines: int) -> DataFrame:
+        """Store the clean ones of ``lines`` lines whose key no earlier batch had; return them read back."""
         keys = list(self.rules.dedup_keys)
         clean = typed.where(cleaning.required_present(self.rules) & cleaning.within_bounds(self.rules))
         clean = clean.withColumns({"invoice_month": month_label(utc_day("InvoiceDate")), "_new": F.lit(True)})
@@ -125,10 +125,11 @@ class SilverStream:
             # Silver lies in one folder per invoice month: only the months at hand are read.
             months = [r[0] for r in clean.select("invoice_month").distinct().collect()]
             seen = seen.where(F.col("invoice_month").isin(months)).select(*keys, F.lit(False).alias("_new"))
+            lines += seen.count()
             clean = clean.unionByName(seen, allowMissingColumns=True)
         # A key that was emitted before comes first; else the earliest batch of this micro-batch wins.
         order = [F.col("_new"), F.col("ingest_date"), *cleaning.survivor_order(self.rules)]
-        first = cleaning.first_of_each(clean, self.rules, (), order).where("_new").drop("_new")
+        first = cleaning.first_of_each(clean, self.rules, (), order, lines=lines).where("_new").drop("_new")
         silver = self.path(f"silver/epoch={epoch}")
         first.write.mode("overwrite").partitionBy("invoice_month").parquet(silver)
         return read_batch(self.spark, silver, SILVER_MONTH_SCHEMA)
@@ -228,7 +229,7 @@ class SilverStream:
 
 
 def land_in_order(lines: DataFrame, landing: str, dates: list[dt.date] | None = None) -> None:
-    """Put batches into the landing folder (one folder per batch date), as arrivals."""
+    """Put batches into the landing folder, as arrivals. The lines are written where they are read."""
     if dates is not None:
         lines = lines.where(F.col("ingest_date").isin(dates))
-    lines.hint("rebalance", "ingest_date").write.mode("append").partitionBy("ingest_date").parquet(landing)
+    lines.write.mode("append").parquet(landing)
